@@ -52,15 +52,17 @@ def left_closed_bin(c: str | Column, edges: Sequence[float], labels: Sequence[st
     if len(edges) != len(labels) + 1:
         raise ValueError("edges must have exactly one more entry than labels")
     v = col_of(c)
-    ordinal = None
+    ordinal = label = None
     for i in range(len(labels) - 1, -1, -1):
         lo, hi = float(edges[i]), float(edges[i + 1])
         cond = v >= F.lit(lo)
         if hi != INF:
             cond = cond & (v < F.lit(hi))
-        ordinal = F.when(cond, F.lit(i + 1)) if ordinal is None else ordinal.when(cond, F.lit(i + 1))
-    ordinal = F.when(v.isNull() | F.isnan(v.cast("double")), F.lit(None).cast("int")).otherwise(ordinal)
-    label = F.element_at(F.array(*[F.lit(x) for x in labels]), ordinal)
+        cond = cond & ~F.isnan(v.cast("double"))
+        if ordinal is None:
+            ordinal, label = F.when(cond, F.lit(i + 1)), F.when(cond, F.lit(labels[i]))
+        else:
+            ordinal, label = ordinal.when(cond, F.lit(i + 1)), label.when(cond, F.lit(labels[i]))
     return ordinal.cast("int"), label
 
 
