@@ -200,7 +200,7 @@ def behavior_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# DuckDB statement of the cleaned event table, shared by the reference queries below.
+# DuckDB statement of the cleaned event table, shared by the DuckDB statements below.
 CLEANED_EVENTS_SQL = """
 WITH kept AS (
   SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session

@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, ordered, scale):
+def test_matches_duckdb_sql(spark, name, job, sql, ordered, scale):
     from conftest import data_dir
 
     folder = data_dir(scale)
