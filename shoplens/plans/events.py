@@ -33,9 +33,14 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_prepared_events(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
-    """Replace the prepared event table, partitioned by event date for pruning."""
+    """Replace the prepared event table, partitioned by event date for pruning.
+
+    A rebalance on the date lets adaptive execution split large dates and
+    merge small ones, so each date gets a few right-sized files instead of
+    one file per task and date.
+    """
     stored = write_table(
-        events.withColumn("event_date", F.to_date("event_time")),
+        events.withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date"),
         table_path(spark, data_dir, "prepared_events"),
         partition_by=["event_date"],
     )
