@@ -82,6 +82,16 @@ def basket_item_incidence(baskets: DataFrame, key: str = "user_session") -> Data
     return pairs.join(vocabulary, "item").select(key, "item", "item_index")
 
 
+def basket_matrix(incidence: DataFrame, vocabulary: list[str], key: str = "user_session") -> DataFrame:
+    """Wide basket x item boolean table over a given item vocabulary (one column per item).
+
+    The vocabulary is passed in, so the number of columns is fixed by the
+    caller rather than by the data; items outside it are ignored.
+    """
+    wide = incidence.groupBy(key).pivot("item", list(vocabulary)).agg(F.count(F.lit(1)))
+    return wide.select(key, *[F.coalesce(F.col(f"`{v}`") > 0, F.lit(False)).alias(v) for v in vocabulary])
+
+
 def minimum_count(min_support: float, n_baskets: int) -> int:
     """Smallest basket count that reaches ``min_support`` of N, decided in exact arithmetic."""
     return max(1, math.ceil(Fraction(str(min_support)) * n_baskets))

@@ -9,6 +9,7 @@ tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import TABLE_SCHEMAS
@@ -60,6 +61,48 @@ def read_chat_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_questions")
 
 
+def read_conversation_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per JSON file of a conversation history folder: file name, modification time, raw text.
+
+    Each file is read whole, so the conversation jobs can parse it as one
+    document and skip malformed files instead of failing.
+    """
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read back a stored result table.
+
+    Parquet keeps its own types.  A CSV export written by
+    :func:`shoplens.sources.sinks.write_table` holds arrays and structs as JSON
+    text; given the table's ``schema`` they are parsed back into their types.
+    """
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    if schema is None:
+        raise ValueError("reading a CSV result needs its schema")
+    text_schema = T.StructType(
+        [
+            T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else f.dataType)
+            for f in schema.fields
+        ]
+    )
+    raw = spark.read.schema(text_schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return raw.select(
+        *[
+            F.from_json(F.col(f.name), f.dataType).alias(f.name)
+            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
     """Fail early, naming the missing columns, when an operator's input lacks some."""
     missing = [c for c in columns if c not in df.columns]
