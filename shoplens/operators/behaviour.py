@@ -1,10 +1,18 @@
 """Behaviour aggregations over cleaned events.
 
-Every operator here is a grouped aggregate with map-side partial
-aggregation; the group keys (stage, hour, weekday, category, price band,
-date) have a small, data-independent number of values, so the shuffle carries
-a few rows per map task.  Rankings use ``orderBy(...).limit(n)``, which Spark
-plans as a distributed top-k, and number the at most n kept rows afterwards.
+Each table is built in two steps: event counts by a few keys (stage, hour,
+weekday, weekend, category, price band, date), then a finishing step on
+those counts (rates, rankings, names).  The keys have a small,
+data-independent number of values, so the counting shuffle carries a few
+partial rows per map task and the finishing steps work on tiny tables.
+
+A single table counts its own keys with one grouped aggregate.  The whole
+study (:func:`study_tables`) counts all key sets in one grouping-sets
+aggregate instead -- one scan of the events and one shuffle for every
+table -- and finishes each table from its slice of the result.
+
+Rankings use ``orderBy(...).limit(n)``, which Spark plans as a distributed
+top-k, and number the at most n kept rows afterwards.
 """
 
 from __future__ import annotations
@@ -13,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import exact_money_sum, left_closed_bin, percent, round_half_even
-from shoplens.operators.cleaning import categorized
 
 STAGES = ("view", "cart", "purchase")
 
@@ -24,30 +31,71 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 PRICE_BAND_EDGES = (0, 50, 100, 200, 500, 1000, 5000, float("inf"))
 PRICE_BAND_LABELS = ("0-50", "50-100", "100-200", "200-500", "500-1000", "1000-5000", "5000+")
 
+# Key sets counted for the behaviour study, by name.
+KEY_SETS = {
+    "stage": ["event_type"],
+    "hour": ["hour"],
+    "weekday": ["weekday"],
+    "weekend": ["is_weekend"],
+    "hour_stage": ["hour", "event_type"],
+    "category_stage": ["category_code", "event_type"],
+    "band_stage": ["band_order", "band", "event_type"],
+    "date_stage": ["event_date", "event_type"],
+}
+
 
 def _is(kind: str):
     return F.col("event_type") == F.lit(kind)
 
 
-def stage_counts(events: DataFrame) -> DataFrame:
-    """One row with the numbers of view, cart and purchase events."""
-    return events.agg(
-        F.count_if(_is("view")).alias("views"),
-        F.count_if(_is("cart")).alias("carts"),
-        F.count_if(_is("purchase")).alias("purchases"),
+def _n(kind: str):
+    """Summed count of one event type, 0 when absent."""
+    return F.coalesce(F.sum(F.when(_is(kind), F.col("n"))), F.lit(0)).cast("long")
+
+
+def with_study_keys(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
+    ordinal, label = left_closed_bin("price", edges, labels)
+    return events.withColumn("band_order", ordinal).withColumn("band", label).withColumn("event_date", F.to_date("event_time"))
+
+
+def count_by(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Events per key combination (``n``), with the exact revenue of purchases."""
+    return events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), exact_money_sum(F.when(_is("purchase"), F.col("price"))).alias("revenue")
     )
 
 
-def event_funnel(events: DataFrame) -> DataFrame:
-    """View, cart and purchase counts with their rates of views and of carts.
+def study_counts(events: DataFrame) -> DataFrame:
+    """Counts for every key set of the study in one grouping-sets aggregate; ``key_set`` names the set."""
+    keyed = with_study_keys(events)
+    columns = list(dict.fromkeys(c for keys in KEY_SETS.values() for c in keys))
+    counted = keyed.groupingSets([list(k) for k in KEY_SETS.values()], *columns).agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_money_sum(F.when(_is("purchase"), F.col("price"))).alias("revenue"),
+        F.grouping_id().alias("gid"),
+    )
+    name = None
+    for set_name, keys in KEY_SETS.items():
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+        cond = F.col("gid") == F.lit(gid)
+        name = F.when(cond, F.lit(set_name)) if name is None else name.when(cond, F.lit(set_name))
+    return counted.withColumn("key_set", name).drop("gid")
 
-    The funnel is a ratio of event counts, not an ordered per-user funnel,
-    so rates may exceed 100.
-    """
+
+def counts_of(study: DataFrame, key_set: str) -> DataFrame:
+    """The slice of :func:`study_counts` for one key set, shaped like :func:`count_by`."""
+    return study.filter(F.col("key_set") == F.lit(key_set)).select(*KEY_SETS[key_set], "n", "revenue")
+
+
+# Finishing steps, from counts.
+
+
+def funnel_from(stage: DataFrame) -> DataFrame:
+    totals = stage.agg(_n("view").alias("views"), _n("cart").alias("carts"), _n("purchase").alias("purchases"))
     v, c, p = F.col("views"), F.col("carts"), F.col("purchases")
 
-    def of_views(n):
-        return F.when(v != 0, percent(n, v)).otherwise(F.lit(0.0))
+    def of_views(x):
+        return F.when(v != 0, percent(x, v)).otherwise(F.lit(0.0))
 
     no_rate = F.lit(None).cast("double")
     rows = F.array(
@@ -55,42 +103,28 @@ def event_funnel(events: DataFrame) -> DataFrame:
         F.struct(F.lit("cart").alias("stage"), c.alias("events"), of_views(c).alias("pct_of_views"), no_rate.alias("pct_of_carts")),
         F.struct(F.lit("purchase").alias("stage"), p.alias("events"), of_views(p).alias("pct_of_views"), percent(p, c).alias("pct_of_carts")),
     )
-    return stage_counts(events).select(F.inline(rows))
+    return totals.select(F.inline(rows))
 
 
-def hourly_activity(events: DataFrame) -> DataFrame:
-    """Events per observed hour of day."""
-    return events.groupBy("hour").agg(F.count(F.lit(1)).alias("events"))
+def hourly_from(hour: DataFrame) -> DataFrame:
+    return hour.select("hour", F.col("n").alias("events"))
 
 
-def weekday_activity(events: DataFrame) -> DataFrame:
-    """Events per observed weekday (Monday 0), with the day's name."""
+def weekday_from(weekday: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(d) for d in DAY_NAMES])
-    return (
-        events.groupBy("weekday")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select("weekday", F.element_at(names, F.col("weekday") + 1).alias("day_name"), "events")
-    )
+    return weekday.select("weekday", F.element_at(names, F.col("weekday") + 1).alias("day_name"), F.col("n").alias("events"))
 
 
-def weekend_split(events: DataFrame) -> DataFrame:
-    """Weekday and weekend event counts with each share of the total (1 decimal)."""
-    counts = events.groupBy(
-        F.when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")).alias("period")
-    ).agg(F.count(F.lit(1)).alias("events"))
-    # At most two rows reach this window.
-    total = F.sum("events").over(Window.partitionBy())
-    share = round_half_even(F.lit(100.0) * F.col("events") / total, 1)
-    return counts.select("period", "events", share.alias("share_pct"))
+def weekend_from(weekend: DataFrame) -> DataFrame:
+    counts = weekend.select(
+        F.when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")).alias("period"), F.col("n").alias("events")
+    )
+    total = counts.agg(F.sum("events")).scalar()
+    return counts.select("period", "events", round_half_even(F.lit(100.0) * F.col("events") / total, 1).alias("share_pct"))
 
 
-def hourly_by_type(events: DataFrame) -> DataFrame:
-    """Events per (hour, event type) for the three funnel types."""
-    return (
-        events.filter(F.col("event_type").isin(*STAGES))
-        .groupBy("hour", "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
+def hourly_by_type_from(hour_stage: DataFrame) -> DataFrame:
+    return hour_stage.filter(F.col("event_type").isin(*STAGES)).select("hour", "event_type", F.col("n").alias("events"))
 
 
 def _extremes(counts: DataFrame, key: str, dimension: str) -> DataFrame:
@@ -104,11 +138,8 @@ def _extremes(counts: DataFrame, key: str, dimension: str) -> DataFrame:
     )
 
 
-def activity_extremes(events: DataFrame) -> DataFrame:
-    """Busiest and quietest hour and weekday with their counts; the lowest key wins a tie."""
-    return _extremes(hourly_activity(events), "hour", "hour").unionByName(
-        _extremes(weekday_activity(events), "weekday", "weekday")
-    )
+def extremes_from(hourly: DataFrame, weekday: DataFrame) -> DataFrame:
+    return _extremes(hourly, "hour", "hour").unionByName(_extremes(weekday, "weekday", "weekday"))
 
 
 def _ranked(top: DataFrame, order) -> DataFrame:
@@ -116,18 +147,123 @@ def _ranked(top: DataFrame, order) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *top.columns)
 
 
-def top_categories(events: DataFrame, event_type: str, n: int = 15, value: str = "events") -> DataFrame:
-    """The n categories with most events of ``event_type``; ties go to the lower code."""
-    counted = (
-        categorized(events)
-        .filter(_is(event_type))
-        .groupBy("category_code")
-        .agg(F.count(F.lit(1)).alias(value))
-    )
+def _categorized(category_stage: DataFrame) -> DataFrame:
+    code = F.col("category_code")
+    return category_stage.filter(code.isNotNull() & (code != F.lit("")))
+
+
+def top_categories_from(category_stage: DataFrame, event_type: str, n: int = 15, value: str = "events") -> DataFrame:
+    counted = _categorized(category_stage).filter(_is(event_type)).select("category_code", F.col("n").alias(value))
     order = [F.col(value).desc(), F.col("category_code").asc()]
     return _ranked(counted.orderBy(*order).limit(n), order)
 
 
+def top_revenue_from(category_stage: DataFrame, n: int = 15) -> DataFrame:
+    summed = _categorized(category_stage).filter(_is("purchase")).select("category_code", F.col("revenue").alias("exact_revenue"))
+    order = [F.col("exact_revenue").desc(), F.col("category_code").asc()]
+    ranked = _ranked(summed.orderBy(*order).limit(n), order)
+    return ranked.select("rank", "category_code", round_half_even(F.col("exact_revenue").cast("double")).alias("revenue"))
+
+
+def category_conversion_from(category_stage: DataFrame, n: int = 15) -> DataFrame:
+    counted = _categorized(category_stage).groupBy("category_code").agg(
+        _n("view").alias("views"), _n("cart").alias("carts"), _n("purchase").alias("purchases")
+    )
+    order = [F.col("views").desc(), F.col("category_code").asc()]
+    return _ranked(counted.orderBy(*order).limit(n), order).withColumn("conversion_pct", percent("purchases", "views"))
+
+
+def band_counts_from(band_stage: DataFrame) -> DataFrame:
+    return (
+        band_stage.filter(F.col("band_order").isNotNull())
+        .groupBy("band_order", "band")
+        .agg(F.sum("n").cast("long").alias("events"))
+        .orderBy("band_order")
+    )
+
+
+def band_conversion_from(band_stage: DataFrame) -> DataFrame:
+    return (
+        band_stage.filter(F.col("band_order").isNotNull())
+        .groupBy("band_order", "band")
+        .agg(_n("view").alias("views"), _n("cart").alias("carts"), _n("purchase").alias("purchases"))
+        .withColumn("conversion_pct", percent("purchases", "views"))
+        .orderBy("band_order")
+    )
+
+
+def daily_funnel_from(date_stage: DataFrame) -> DataFrame:
+    return (
+        date_stage.groupBy("event_date")
+        .agg(
+            _n("view").alias("views"),
+            _n("cart").alias("carts"),
+            _n("purchase").alias("purchases"),
+            F.sum("n").cast("long").alias("events"),
+        )
+        .withColumn("view_to_purchase_pct", percent("purchases", "views"))
+    )
+
+
+# Single tables, each counting its own keys.
+
+
+def stage_counts(events: DataFrame) -> DataFrame:
+    """One row with the numbers of view, cart and purchase events."""
+    return events.agg(
+        F.count_if(_is("view")).alias("views"),
+        F.count_if(_is("cart")).alias("carts"),
+        F.count_if(_is("purchase")).alias("purchases"),
+    )
+
+
+def event_funnel(events: DataFrame) -> DataFrame:
+    """View, cart and purchase counts with their rates of views and of carts.
+
+    The funnel is a ratio of event counts, not an ordered per-user funnel,
+    so rates may exceed 100.
+    """
+    return funnel_from(count_by(events, ["event_type"]))
+
+
+def hourly_activity(events: DataFrame) -> DataFrame:
+    """Events per observed hour of day."""
+    return hourly_from(count_by(events, ["hour"]))
+
+
+def weekday_activity(events: DataFrame) -> DataFrame:
+    """Events per observed weekday (Monday 0), with the day's name."""
+    return weekday_from(count_by(events, ["weekday"]))
+
+
+def weekend_split(events: DataFrame) -> DataFrame:
+    """Weekday and weekend event counts with each share of the total (1 decimal)."""
+    return weekend_from(count_by(events, ["is_weekend"]))
+
+
+def hourly_by_type(events: DataFrame) -> DataFrame:
+    """Events per (hour, event type) for the three funnel types."""
+    return hourly_by_type_from(count_by(events.filter(F.col("event_type").isin(*STAGES)), ["hour", "event_type"]))
+
+
+def activity_extremes(events: DataFrame) -> DataFrame:
+    """Busiest and quietest hour and weekday with their counts; the lowest key wins a tie."""
+    return extremes_from(hourly_activity(events), weekday_activity(events))
+
+
+def _category_stage(events: DataFrame, kinds=None) -> DataFrame:
+    code = F.col("category_code")
+    rows = events.filter(code.isNotNull() & (code != F.lit("")))
+    if kinds:
+        rows = rows.filter(F.col("event_type").isin(*kinds))
+    return count_by(rows, ["category_code", "event_type"])
+
+
+def top_categories(events: DataFrame, event_type: str, n: int = 15, value: str = "events") -> DataFrame:
+    """The n categories with most events of ``event_type``; ties go to the lower code."""
+    return top_categories_from(_category_stage(events, [event_type]), event_type, n, value)
+
+
 def top_viewed_categories(events: DataFrame, n: int = 15) -> DataFrame:
     return top_categories(events, "view", n, "views")
 
@@ -138,27 +274,12 @@ def top_purchased_categories(events: DataFrame, n: int = 15) -> DataFrame:
 
 def top_revenue_categories(events: DataFrame, n: int = 15) -> DataFrame:
     """The n categories with most purchase revenue, summed exactly in decimal."""
-    summed = (
-        categorized(events)
-        .filter(_is("purchase"))
-        .groupBy("category_code")
-        .agg(exact_money_sum("price").alias("exact_revenue"))
-    )
-    order = [F.col("exact_revenue").desc(), F.col("category_code").asc()]
-    ranked = _ranked(summed.orderBy(*order).limit(n), order)
-    return ranked.select("rank", "category_code", round_half_even(F.col("exact_revenue").cast("double")).alias("revenue"))
+    return top_revenue_from(_category_stage(events, ["purchase"]), n)
 
 
 def category_conversion(events: DataFrame, n: int = 15) -> DataFrame:
     """Stage counts and purchase-to-view rate of the n most viewed categories."""
-    counted = categorized(events).groupBy("category_code").agg(
-        F.count_if(_is("view")).alias("views"),
-        F.count_if(_is("cart")).alias("carts"),
-        F.count_if(_is("purchase")).alias("purchases"),
-    )
-    order = [F.col("views").desc(), F.col("category_code").asc()]
-    ranked = _ranked(counted.orderBy(*order).limit(n), order)
-    return ranked.withColumn("conversion_pct", percent("purchases", "views"))
+    return category_conversion_from(_category_stage(events), n)
 
 
 def with_price_band(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
@@ -167,31 +288,19 @@ def with_price_band(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND
     return events.withColumn("band_order", ordinal).withColumn("band", label)
 
 
+def _band_stage(events: DataFrame, edges, labels) -> DataFrame:
+    banded = with_price_band(events, edges, labels).filter(F.col("band_order").isNotNull())
+    return count_by(banded, ["band_order", "band", "event_type"])
+
+
 def price_band_counts(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
     """Events per observed price band, in band order."""
-    return (
-        with_price_band(events, edges, labels)
-        .filter(F.col("band_order").isNotNull())
-        .groupBy("band_order", "band")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .orderBy("band_order")
-    )
+    return band_counts_from(_band_stage(events, edges, labels))
 
 
 def price_band_conversion(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
     """Stage counts and purchase-to-view rate per observed price band, in band order."""
-    return (
-        with_price_band(events, edges, labels)
-        .filter(F.col("band_order").isNotNull())
-        .groupBy("band_order", "band")
-        .agg(
-            F.count_if(_is("view")).alias("views"),
-            F.count_if(_is("cart")).alias("carts"),
-            F.count_if(_is("purchase")).alias("purchases"),
-        )
-        .withColumn("conversion_pct", percent("purchases", "views"))
-        .orderBy("band_order")
-    )
+    return band_conversion_from(_band_stage(events, edges, labels))
 
 
 def price_band_extremes(conversion: DataFrame) -> DataFrame:
@@ -243,16 +352,7 @@ def approx_dataset_overview(events: DataFrame, rsd: float = APPROX_RSD) -> DataF
 
 def daily_funnel(events: DataFrame) -> DataFrame:
     """Stage counts, all events and view-to-purchase rate per calendar date."""
-    return (
-        events.groupBy(F.to_date("event_time").alias("event_date"))
-        .agg(
-            F.count_if(_is("view")).alias("views"),
-            F.count_if(_is("cart")).alias("carts"),
-            F.count_if(_is("purchase")).alias("purchases"),
-            F.count(F.lit(1)).alias("events"),
-        )
-        .withColumn("view_to_purchase_pct", percent("purchases", "views"))
-    )
+    return daily_funnel_from(count_by(events.withColumn("event_date", F.to_date("event_time")), ["event_date", "event_type"]))
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -262,3 +362,27 @@ def approx_daily_active_users(events: DataFrame, rsd: float = APPROX_RSD) -> Dat
         F.approx_count_distinct("user_id", rsd).alias("users_estimate"),
         F.approx_count_distinct("user_session", rsd).alias("sessions_estimate"),
     )
+
+
+def study_tables(study: DataFrame, n: int = 15) -> dict[str, DataFrame]:
+    """Every count-based table of the behaviour study, finished from one :func:`study_counts` result."""
+    hourly = hourly_from(counts_of(study, "hour"))
+    weekday = weekday_from(counts_of(study, "weekday"))
+    category_stage = counts_of(study, "category_stage")
+    conversion = band_conversion_from(counts_of(study, "band_stage"))
+    return {
+        "event_funnel": funnel_from(counts_of(study, "stage")),
+        "daily_funnel": daily_funnel_from(counts_of(study, "date_stage")),
+        "hourly_activity": hourly,
+        "weekday_activity": weekday,
+        "weekend_split": weekend_from(counts_of(study, "weekend")),
+        "hourly_by_type": hourly_by_type_from(counts_of(study, "hour_stage")),
+        "activity_extremes": extremes_from(hourly, weekday),
+        "top_viewed_categories": top_categories_from(category_stage, "view", n, "views"),
+        "top_purchased_categories": top_categories_from(category_stage, "purchase", n, "purchases"),
+        "top_revenue_categories": top_revenue_from(category_stage, n),
+        "category_conversion": category_conversion_from(category_stage, n),
+        "price_band_counts": band_counts_from(counts_of(study, "band_stage")),
+        "price_band_conversion": conversion,
+        "price_band_extremes": price_band_extremes(conversion),
+    }

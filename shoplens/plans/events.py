@@ -145,25 +145,14 @@ def price_band_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.price_band_extremes(B.price_band_conversion(cleaned_events(spark, data_dir)))
 
 
-def behaviour_tables(events: DataFrame, n: int = 15) -> dict[str, DataFrame]:
-    """Every table of the behaviour study, keyed by name."""
-    conversion = B.price_band_conversion(events)
-    return {
-        "event_funnel": B.event_funnel(events),
-        "hourly_activity": B.hourly_activity(events),
-        "weekday_activity": B.weekday_activity(events),
-        "weekend_split": B.weekend_split(events),
-        "hourly_by_type": B.hourly_by_type(events),
-        "activity_extremes": B.activity_extremes(events),
-        "top_viewed_categories": B.top_viewed_categories(events, n),
-        "top_purchased_categories": B.top_purchased_categories(events, n),
-        "top_revenue_categories": B.top_revenue_categories(events, n),
-        "category_conversion": B.category_conversion(events, n),
-        "price_band_counts": B.price_band_counts(events),
-        "price_band_conversion": conversion,
-        "price_band_extremes": B.price_band_extremes(conversion),
-        "dataset_overview": B.dataset_overview(events),
-    }
+def behaviour_tables(spark: SparkSession, data_dir: str, events: DataFrame, n: int = 15) -> dict[str, DataFrame]:
+    """Every table of the behaviour study, keyed by name.
+
+    The count-based tables share one grouping-sets aggregate over the events,
+    stored once; only the exact distinct counts of the overview scan again.
+    """
+    study = write_table(B.study_counts(events), table_path(spark, data_dir, "behaviour/study_counts"))
+    return {**B.study_tables(study, n), "dataset_overview": B.dataset_overview(events)}
 
 
 def long_form(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
@@ -176,6 +165,7 @@ def long_form(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
 
 STUDY_KEYS = {
     "event_funnel": ["stage"],
+    "daily_funnel": ["event_date"],
     "hourly_activity": ["hour"],
     "weekday_activity": ["day_name"],
     "weekend_split": ["period"],
@@ -193,16 +183,13 @@ STUDY_KEYS = {
 
 
 def behavior_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour study: clean once, store every result table, return them in long form."""
+    """The behaviour study: clean once, count once, store every table in one long-form table."""
     prepared = store_prepared_events(spark, data_dir, cleaned_events(spark, data_dir))
-    parts = []
-    for name, table in behaviour_tables(prepared).items():
-        stored = write_table(table, table_path(spark, data_dir, f"behaviour/{name}"))
-        parts.append(long_form(name, stored, STUDY_KEYS[name]))
+    parts = [long_form(name, table, STUDY_KEYS[name]) for name, table in behaviour_tables(spark, data_dir, prepared).items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return write_table(out, table_path(spark, data_dir, "behaviour/study"))
 
 
 # DuckDB statement of the cleaned event table, shared by the DuckDB statements below.

@@ -13,7 +13,8 @@ from shoplens.config import table_path
 from shoplens.operators import baskets as A
 from shoplens.operators import behaviour as B
 from shoplens.plans.baskets import session_rules
-from shoplens.plans.events import store_prepared_events, cleaned_events
+from shoplens.plans.events import cleaned_events, store_prepared_events
+from shoplens.sources.sinks import write_table
 from shoplens.plans.segments import segment_sessions
 
 COLUMNS = ["section", "metric", "label", "value"]
@@ -35,9 +36,11 @@ def _rows(df: DataFrame, section: str, metrics: dict[str, str], label: str | Non
 def kpi_summary(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Size, funnel, time extremes, category leaders, band extremes, clusters, itemsets, rules and the strongest rule."""
     events = store_prepared_events(spark, data_dir, cleaned_events(spark, data_dir))
-    funnel = B.event_funnel(events)
-    extremes = B.activity_extremes(events)
-    bands = B.price_band_extremes(B.price_band_conversion(events))
+    study = write_table(B.study_counts(events), table_path(spark, data_dir, "behaviour/study_counts"))
+    tables = B.study_tables(study, 1)
+    funnel = tables["event_funnel"]
+    extremes = tables["activity_extremes"]
+    bands = tables["price_band_extremes"]
     rules = session_rules(spark, data_dir)
     strongest = A.top_rules(rules, 1).select(F.concat_ws(" -> ", "antecedents_str", "consequents_str").alias("rule"), "lift", "support", "confidence")
     seg = segment_sessions(spark, data_dir, k)
@@ -47,9 +50,9 @@ def kpi_summary(spark: SparkSession, data_dir: str, k: int | None = None) -> Dat
         _rows(funnel, "funnel", {"events": "events", "pct_of_views": "pct_of_views", "pct_of_carts": "pct_of_carts"}, "stage"),
         _rows(extremes.select(F.concat(F.col("dimension"), F.lit(" "), F.col("busiest").cast("string")).alias("l"), "busiest_events"), "busiest", {"events": "busiest_events"}, "l"),
         _rows(extremes.select(F.concat(F.col("dimension"), F.lit(" "), F.col("quietest").cast("string")).alias("l"), "quietest_events"), "quietest", {"events": "quietest_events"}, "l"),
-        _rows(B.top_viewed_categories(events, 1), "top_viewed_category", {"views": "views"}, "category_code"),
-        _rows(B.top_purchased_categories(events, 1), "top_purchased_category", {"purchases": "purchases"}, "category_code"),
-        _rows(B.top_revenue_categories(events, 1), "top_revenue_category", {"revenue": "revenue"}, "category_code"),
+        _rows(tables["top_viewed_categories"], "top_viewed_category", {"views": "views"}, "category_code"),
+        _rows(tables["top_purchased_categories"], "top_purchased_category", {"purchases": "purchases"}, "category_code"),
+        _rows(tables["top_revenue_categories"], "top_revenue_category", {"revenue": "revenue"}, "category_code"),
         _rows(bands.select(F.concat(F.col("which"), F.lit(" "), F.col("band")).alias("l"), "conversion_pct"), "price_band", {"conversion_pct": "conversion_pct"}, "l"),
         spark.createDataFrame([("clusters", "k", None, float(seg.model.k))], "section string, metric string, label string, value double"),
         _rows(itemsets.agg(F.count(F.lit(1)).alias("n")), "itemsets", {"count": "n"}),

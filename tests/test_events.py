@@ -44,3 +44,36 @@ def test_purchase_records_order(spark):
     assert sessions == sorted(sessions)
     funnel = {r.stage: r.events for r in E.event_funnel(spark, folder).collect()}
     assert len(rows) == funnel["purchase"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_study_tables_equal_single_tables(spark, scale):
+    from conftest import data_dir
+    from oracle import norm
+    from shoplens.operators import behaviour as B
+
+    folder = data_dir(scale)
+    events = E.cleaned_events(spark, folder)
+    study = B.study_counts(events).cache()
+    singles = {
+        "event_funnel": B.event_funnel(events),
+        "daily_funnel": B.daily_funnel(events),
+        "hourly_activity": B.hourly_activity(events),
+        "weekday_activity": B.weekday_activity(events),
+        "weekend_split": B.weekend_split(events),
+        "hourly_by_type": B.hourly_by_type(events),
+        "activity_extremes": B.activity_extremes(events),
+        "top_viewed_categories": B.top_viewed_categories(events),
+        "top_purchased_categories": B.top_purchased_categories(events),
+        "top_revenue_categories": B.top_revenue_categories(events),
+        "category_conversion": B.category_conversion(events),
+        "price_band_counts": B.price_band_counts(events),
+        "price_band_conversion": B.price_band_conversion(events),
+        "price_band_extremes": B.price_band_extremes(B.price_band_conversion(events)),
+    }
+    for name, table in B.study_tables(study).items():
+        a = sorted(tuple(norm(x) for x in r) for r in table.collect())
+        b = sorted(tuple(norm(x) for x in r) for r in singles[name].collect())
+        assert table.columns == singles[name].columns, name
+        assert a == b, name
+    study.unpersist()
