@@ -69,3 +69,19 @@ def left_closed_bin(c: str | Column, edges: Sequence[float], labels: Sequence[st
 def exact_money_sum(c: str | Column, scale: int = 2) -> Column:
     """Sum of a money column in decimal, so the result does not depend on row order."""
     return F.sum(col_of(c).cast(f"decimal(20,{scale})"))
+
+
+# Largest dictionary (distinct labels or items) joined by broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def join_dictionary(facts, dictionary, key: str, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS):
+    """Join a fact table to a small dictionary on ``key``.
+
+    The dictionary is counted first; within ``max_rows`` it is broadcast, so
+    the facts are not shuffled and a hot key cannot load one task.  Beyond
+    that it is joined normally, and adaptive execution splits skewed keys.
+    """
+    if dictionary.count() <= max_rows:
+        dictionary = F.broadcast(dictionary)
+    return facts.join(dictionary, key, how)

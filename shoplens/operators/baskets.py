@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.exprs import join_dictionary
 from shoplens.operators.cleaning import categorized
 
 ITEMSET_SCHEMA = T.StructType(
@@ -79,7 +80,7 @@ def basket_item_incidence(baskets: DataFrame, key: str = "user_session") -> Data
     # The vocabulary is the catalogue's distinct items: one small task numbers them.
     vocabulary = pairs.select("item").distinct()
     vocabulary = vocabulary.select("item", (F.row_number().over(Window.orderBy("item")) - 1).cast("int").alias("item_index"))
-    return pairs.join(vocabulary, "item").select(key, "item", "item_index")
+    return join_dictionary(pairs, vocabulary, "item").select(key, "item", "item_index")
 
 
 def basket_matrix(incidence: DataFrame, vocabulary: list[str], key: str = "user_session") -> DataFrame:

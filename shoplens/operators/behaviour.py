@@ -208,15 +208,6 @@ def daily_funnel_from(date_stage: DataFrame) -> DataFrame:
 # Single tables, each counting its own keys.
 
 
-def stage_counts(events: DataFrame) -> DataFrame:
-    """One row with the numbers of view, cart and purchase events."""
-    return events.agg(
-        F.count_if(_is("view")).alias("views"),
-        F.count_if(_is("cart")).alias("carts"),
-        F.count_if(_is("purchase")).alias("purchases"),
-    )
-
-
 def event_funnel(events: DataFrame) -> DataFrame:
     """View, cart and purchase counts with their rates of views and of carts.
 

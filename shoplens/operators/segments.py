@@ -90,6 +90,23 @@ def assign(z: DataFrame, key: str, zcols: Sequence[str], centroids: Sequence[Seq
     return z.select(key, near["cluster"].alias("cluster"), F.sqrt(near["d2"]).alias("distance"), *zcols)
 
 
+def add_labels(df: DataFrame, model: SegmentModel) -> DataFrame:
+    """Adds ``cluster`` and ``distance`` to feature rows, scaling with the model's stored statistics.
+
+    The labels are computed on the rows themselves, so summaries of the
+    unscaled features need no join back to the labelled table.
+    """
+    zcols = [f"__{z_name(f)}" for f in model.scaler.features]
+    scaled = df.withColumns(
+        {
+            zc: (finite_or_zero(f) - F.lit(m)) / F.lit(s)
+            for zc, f, m, s in zip(zcols, model.scaler.features, model.scaler.means, model.scaler.stds)
+        }
+    )
+    near = nearest_centroid(zcols, model.centroids)
+    return scaled.withColumn("cluster", near["cluster"]).withColumn("distance", F.sqrt(near["d2"])).drop(*zcols)
+
+
 def ordered_centroids(centres: Sequence[Sequence[float]]) -> tuple[tuple[float, ...], ...]:
     """Centroids numbered by lexicographic order of their coordinates."""
     return tuple(sorted(tuple(float(x) for x in c) for c in centres))
@@ -102,17 +119,15 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return counts.select(F.col("cluster").cast("int"), "sessions", percent(F.col("sessions"), total).alias("pct"))
 
 
-def cluster_profiles(assigned: DataFrame, features_df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+def cluster_profiles(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean of each unscaled feature per cluster; NULLs are skipped."""
-    joined = assigned.select(key, "cluster").join(features_df.select(key, *features), key)
-    return joined.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in features])
+    return labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in features])
 
 
-def cluster_conversion(assigned: DataFrame, sessions: DataFrame, key: str = "user_session") -> DataFrame:
+def cluster_conversion(labelled: DataFrame) -> DataFrame:
     """Events, purchases and spend per cluster; purchases as a share of all events."""
-    joined = assigned.select(key, "cluster").join(sessions.select(key, "event_count", "purchase_count", "purchase_amount"), key)
     return (
-        joined.groupBy(F.col("cluster").cast("int").alias("cluster"))
+        labelled.groupBy(F.col("cluster").cast("int").alias("cluster"))
         .agg(
             F.sum("event_count").cast("long").alias("events"),
             F.sum("purchase_count").cast("long").alias("purchases"),

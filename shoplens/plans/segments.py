@@ -179,20 +179,24 @@ def cluster_sizes(spark: SparkSession, data_dir: str, k: int | None = None) -> D
     return K.cluster_sizes(segment_sessions(spark, data_dir, k).assigned)
 
 
+def labelled_sessions(seg: Segmentation) -> DataFrame:
+    """Session feature rows with their cluster, labelled in place by the fitted model."""
+    return K.add_labels(seg.scaled.features_df, seg.model)
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     seg = segment_sessions(spark, data_dir, k)
-    profiles = K.cluster_profiles(seg.assigned, seg.scaled.features_df, SESSION_KEY, SESSION_FEATURES)
+    profiles = K.cluster_profiles(labelled_sessions(seg), SESSION_FEATURES)
     return write_table(profiles, table_path(spark, data_dir, "cluster_profiles"))
 
 
 def cluster_conversion(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    seg = segment_sessions(spark, data_dir, k)
-    return K.cluster_conversion(seg.assigned, seg.scaled.features_df, SESSION_KEY)
+    return K.cluster_conversion(labelled_sessions(segment_sessions(spark, data_dir, k)))
 
 
 def target_cluster(spark: SparkSession, data_dir: str, by: str = "purchase_amount", k: int | None = None) -> DataFrame:
     seg = segment_sessions(spark, data_dir, k)
-    return K.target_cluster(K.cluster_profiles(seg.assigned, seg.scaled.features_df, SESSION_KEY, SESSION_FEATURES), by)
+    return K.target_cluster(K.cluster_profiles(labelled_sessions(seg), SESSION_FEATURES), by)
 
 
 def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
@@ -246,10 +250,10 @@ def session_segmentation(spark: SparkSession, data_dir: str, k: int | None = Non
     seg = segment_sessions(spark, data_dir, k)
     if seg.sweep is not None:
         write_table(sweep_table(spark, seg.sweep), table_path(spark, data_dir, "session_k_sweep"))
-    labels = write_table(seg.assigned.select(SESSION_KEY, F.col("cluster").cast("int"), "distance"), table_path(spark, data_dir, "session_segments"))
-    sizes = K.cluster_sizes(labels)
-    profiles = write_table(K.cluster_profiles(labels, seg.scaled.features_df, SESSION_KEY, SESSION_FEATURES), table_path(spark, data_dir, "cluster_profiles"))
-    conversion = K.cluster_conversion(labels, seg.scaled.features_df, SESSION_KEY)
+    labelled = write_table(labelled_sessions(seg), table_path(spark, data_dir, "session_segments"))
+    sizes = K.cluster_sizes(labelled)
+    profiles = write_table(K.cluster_profiles(labelled, SESSION_FEATURES), table_path(spark, data_dir, "cluster_profiles"))
+    conversion = K.cluster_conversion(labelled)
     comps = fit_components(seg.scaled.z, seg.scaled.zcols, 2)
     write_table(project(seg.scaled.z, SESSION_KEY, seg.scaled.zcols, comps), table_path(spark, data_dir, "session_pca"))
     summary = sizes.join(profiles, "cluster").join(conversion.select("cluster", "events", "purchases", "amount", "conversion_pct"), "cluster")

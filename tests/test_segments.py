@@ -103,6 +103,8 @@ def test_kmeans_segments_laws_and_model_reuse(spark):
     assert np.allclose([r.distance for r in rows], np.sqrt(d2[np.arange(len(z)), lab]))
     again = {r.user_session: r.cluster for r in S.assign_new_sessions(spark, folder).collect()}
     assert again == {r.user_session: r.cluster for r in rows}
+    in_place = {r.user_session: r.cluster for r in S.labelled_sessions(seg).collect()}
+    assert in_place == again
 
 
 def test_cluster_summaries_are_consistent(spark):
