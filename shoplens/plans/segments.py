@@ -231,8 +231,9 @@ def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None,
         value = silhouettes(vectors, x, w, [np.array(seg.model.centroids)])[0]
     finally:
         vectors.unpersist()
+    present = seg.assigned.select("cluster").distinct().count()
     schema = "k int, silhouette_estimate double, sessions_scored long, exact boolean"
-    return spark.createDataFrame([(seg.model.k, value, int(w.sum()), bool(exact))], schema)
+    return spark.createDataFrame([(present, value, int(w.sum()), bool(exact))], schema)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
