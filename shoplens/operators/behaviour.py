@@ -273,6 +273,18 @@ def category_conversion(events: DataFrame, n: int = 15) -> DataFrame:
     return category_conversion_from(_category_stage(events), n)
 
 
+def brand_conversion(events: DataFrame) -> DataFrame:
+    """Stage counts and purchase-to-view rate per brand, most viewed first (ties: brand ascending).
+
+    Brands compare exactly, so 'abc ' and 'abc' stay apart; rows without a
+    brand are left out.
+    """
+    code = F.col("brand")
+    counted = count_by(events.filter(code.isNotNull() & (code != F.lit(""))), ["brand", "event_type"])
+    per_brand = counted.groupBy("brand").agg(_n("view").alias("views"), _n("cart").alias("carts"), _n("purchase").alias("purchases"))
+    return per_brand.withColumn("conversion_pct", percent("purchases", "views")).orderBy(F.col("views").desc(), F.col("brand").asc())
+
+
 def with_price_band(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
     """Adds band_order and band; negative, NaN and NULL prices get no band."""
     ordinal, label = left_closed_bin("price", edges, labels)

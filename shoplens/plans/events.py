@@ -145,6 +145,11 @@ def price_band_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.price_band_extremes(B.price_band_conversion(cleaned_events(spark, data_dir)))
 
 
+def brand_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View, cart and purchase counts and purchase-to-view rate per brand."""
+    return B.brand_conversion(cleaned_events(spark, data_dir))
+
+
 def behaviour_tables(spark: SparkSession, data_dir: str, events: DataFrame, n: int = 15) -> dict[str, DataFrame]:
     """Every table of the behaviour study, keyed by name.
 
@@ -349,6 +354,14 @@ SELECT * FROM (SELECT 'best' AS which, band, band_order, conversion_pct FROM rat
 UNION ALL
 SELECT * FROM (SELECT 'worst', band, band_order, conversion_pct FROM rated ORDER BY conversion_pct, band_order LIMIT 1)"""
 
+BRAND_CONVERSION_SQL = CLEANED_EVENTS_SQL + """
+SELECT brand, COUNT(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+       COUNT(*) FILTER (WHERE event_type = 'cart')::BIGINT AS carts,
+       COUNT(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       CASE WHEN COUNT(*) FILTER (WHERE event_type = 'view') = 0 THEN NULL
+            ELSE round_even(100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase') / COUNT(*) FILTER (WHERE event_type = 'view') * 100, 0) / 100 END AS conversion_pct
+FROM events WHERE brand IS NOT NULL AND brand <> '' GROUP BY brand ORDER BY views DESC, brand"""
+
 _FEATURE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS feature, {i} AS o, CASE WHEN {name} IS NULL OR isnan({name}::DOUBLE) OR isinf({name}::DOUBLE) "
     f"THEN 0.0 ELSE {name}::DOUBLE END AS x FROM sf"
