@@ -80,14 +80,20 @@ class Sweep:
     best_k: int
 
 
+# Distinct vectors per partition of the K-Means passes: enough NumPy work per task to
+# outweigh its scheduling, few enough to keep every core busy.
+VECTORS_PER_PARTITION = 10_000
+
+
 def weighted_z(s: Scaled) -> DataFrame:
-    """Distinct z vectors (as arrays) with their multiplicity, persisted for the iterative passes."""
-    vectors = (
-        s.z.groupBy(*s.zcols)
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .select(F.array(*s.zcols).alias("v"), "w")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    """Distinct z vectors (as arrays) with their multiplicity, persisted for the iterative passes.
+
+    The table is repartitioned by its size, so each K-Means pass runs tasks
+    of about ``VECTORS_PER_PARTITION`` vectors whatever the input size.
+    """
+    grouped = s.z.groupBy(*s.zcols).agg(F.count(F.lit(1)).cast("double").alias("w")).select(F.array(*s.zcols).alias("v"), "w")
+    parts = max(1, math.ceil(grouped.count() / VECTORS_PER_PARTITION))
+    vectors = grouped.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     vectors.count()
     return vectors
 
