@@ -17,6 +17,9 @@ from shoplens.schemas import TABLE_SCHEMAS
 # Text that a CSV export uses for a missing value.
 CSV_NULL_TOKEN = ""
 
+# Field texts that CSV exports commonly use for a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
+
 
 def table_file(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -41,6 +44,21 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, missing_tokens=MISSING_TOKENS) -> DataFrame:
+    """Read a headed CSV export (events or order lines) into ``schema``.
+
+    Every field is read as text first, so any of ``missing_tokens`` becomes
+    NULL before the typed cast; Spark's own CSV option accepts only one such
+    token.  Quoting follows the standard (a doubled quote inside quotes).
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    tokens = [F.lit(t) for t in missing_tokens]
+    return raw.select(
+        *[F.when(F.col(f.name).isin(*tokens), F.lit(None)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def read_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_events")
 

@@ -35,3 +35,35 @@ def test_wide_basket_matrix(spark):
     wide = {r.user_session: r.asDict() for r in A.basket_matrix(inc, ["a", "b", "c"]).collect()}
     assert wide["s1"] == {"user_session": "s1", "a": True, "b": True, "c": False}
     assert wide["s2"] == {"user_session": "s2", "a": False, "b": True, "c": True}
+
+
+def test_csv_export_with_missing_tokens(spark, tmp_path):
+    from shoplens.operators.cleaning import clean_events
+    from shoplens.schemas import SHOP_EVENTS
+    from shoplens.sources.tables import read_csv_export
+
+    # Made-up export rows for the test; 'NA' and 'null' stand for missing values.
+    text = (
+        "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+        '2024-01-06 10:00:00 UTC,view,1,10,a.x,"b, inc",49.99,7,s1\n'
+        "2024-01-06 10:01:00 UTC,cart,1,10,a.x,NA,49.99,7,s1\n"
+        "2024-01-06 10:02:00 UTC,purchase,1,10,null,b,49.99,7,s1\n"
+        "2024-01-06 10:03:00 UTC,view,2,11,a.y,b,,7,s1\n"
+    )
+    path = tmp_path / "events.csv"
+    path.write_text(text, encoding="utf-8")
+    events = read_csv_export(spark, str(path), SHOP_EVENTS)
+    rows = events.collect()
+    assert [r.brand for r in rows] == ["b, inc", None, "b", "b"]
+    assert rows[2].category_code is None and rows[3].price is None and rows[0].price == 49.99
+    assert clean_events(events).count() == 1
+
+
+def test_one_hot_keeps_every_value(spark):
+    from shoplens.operators.orders import one_hot
+
+    df = spark.createDataFrame([(1, "Credit Card"), (2, None), (3, "Other")], "id int, method string")
+    rows = {r.id: r for r in one_hot(df, "method", "pay", ["Credit Card", "Other"]).collect()}
+    assert (rows[1].pay_credit_card, rows[1].pay_other) == (True, False)
+    assert (rows[2].pay_credit_card, rows[2].pay_other) == (False, False)
+    assert (rows[3].pay_credit_card, rows[3].pay_other) == (False, True)
