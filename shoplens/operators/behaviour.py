@@ -285,6 +285,46 @@ def brand_conversion(events: DataFrame) -> DataFrame:
     return per_brand.withColumn("conversion_pct", percent("purchases", "views")).orderBy(F.col("views").desc(), F.col("brand").asc())
 
 
+def ordered_session_funnel(events: DataFrame) -> DataFrame:
+    """Sessions that view, then cart, then purchase the same product, in that order.
+
+    A product is carted in order when it has a cart at or after its first
+    view in the session, and bought in order when it has a purchase at or
+    after that cart.  One row per stage: sessions reaching it (for any
+    product), share of the previous stage's sessions and of viewing sessions.
+    Unlike the count funnel, these rates cannot exceed 100.
+
+    Each step is a pre-aggregate per (session, product) -- map-side partial
+    aggregation collapses a hot pair before the shuffle -- joined back to the
+    next stage's events on the pair, where adaptive execution splits a
+    skewed key.
+    """
+    keys = ["user_session", "product_id"]
+    t = F.col("event_time")
+    first_view = events.filter(_is("view")).groupBy(*keys).agg(F.min(t).alias("fv"))
+    first_cart = (
+        events.filter(_is("cart"))
+        .join(first_view, keys)
+        .filter(t >= F.col("fv"))
+        .groupBy(*keys)
+        .agg(F.min(t).alias("fc"))
+    )
+    bought = events.filter(_is("purchase")).join(first_cart, keys).filter(t >= F.col("fc"))
+    spark = events.sparkSession
+
+    def sessions(df: DataFrame):
+        return df.agg(F.countDistinct("user_session")).scalar()
+
+    totals = spark.range(1).select(sessions(first_view).alias("v"), sessions(first_cart).alias("c"), sessions(bought).alias("p"))
+    v, c, p = F.col("v"), F.col("c"), F.col("p")
+    rows = F.array(
+        F.struct(F.lit("view").alias("stage"), v.alias("sessions"), F.lit(None).cast("double").alias("pct_of_previous"), F.when(v != 0, F.lit(100.0)).alias("pct_of_viewing")),
+        F.struct(F.lit("cart").alias("stage"), c.alias("sessions"), percent(c, v).alias("pct_of_previous"), percent(c, v).alias("pct_of_viewing")),
+        F.struct(F.lit("purchase").alias("stage"), p.alias("sessions"), percent(p, c).alias("pct_of_previous"), percent(p, v).alias("pct_of_viewing")),
+    )
+    return totals.select(F.inline(rows))
+
+
 def with_price_band(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
     """Adds band_order and band; negative, NaN and NULL prices get no band."""
     ordinal, label = left_closed_bin("price", edges, labels)

@@ -150,6 +150,11 @@ def brand_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.brand_conversion(cleaned_events(spark, data_dir))
 
 
+def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching view, then cart, then purchase of the same product, in order."""
+    return B.ordered_session_funnel(cleaned_events(spark, data_dir))
+
+
 def behaviour_tables(spark: SparkSession, data_dir: str, events: DataFrame, n: int = 15) -> dict[str, DataFrame]:
     """Every table of the behaviour study, keyed by name.
 

@@ -126,3 +126,42 @@ def test_session_properties(spark, rows):
     again = session_features(clean_events(raw.repartition(3, F.col("price")))).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, sessions))
     assert n == clean_events(spark.createDataFrame(data, SHOP_EVENTS)).count()
+
+
+def brute_ordered_funnel(rows):
+    """Plain-Python ordered funnel over (session, product, type, time) rows."""
+    by_pair = {}
+    for s, p, kind, t in rows:
+        by_pair.setdefault((s, p), []).append((kind, t))
+    viewed, carted, bought = set(), set(), set()
+    for (s, _), evs in by_pair.items():
+        views = [t for k, t in evs if k == "view"]
+        if not views:
+            continue
+        viewed.add(s)
+        carts = [t for k, t in evs if k == "cart" and t >= min(views)]
+        if not carts:
+            continue
+        carted.add(s)
+        if any(k == "purchase" and t >= min(carts) for k, t in evs):
+            bought.add(s)
+    return len(viewed), len(carted), len(bought)
+
+
+def test_ordered_funnel_edge_rows(spark):
+    events = clean_events(edge_frame(spark))
+    got = {r.stage: r.sessions for r in B.ordered_session_funnel(events).collect()}
+    # s1 views, then carts and buys product 1; s2 never views; s3 only views; s4 has no view.
+    assert got == {"view": 2, "cart": 1, "purchase": 1}
+
+
+def test_ordered_funnel_matches_brute_force(spark):
+    from conftest import data_dir
+    from shoplens.plans import events as E
+
+    events = E.cleaned_events(spark, data_dir("sf0.01"))
+    rows = [(r.user_session, r.product_id, r.event_type, r.event_time) for r in events.select("user_session", "product_id", "event_type", "event_time").collect()]
+    v, c, p = brute_ordered_funnel(rows)
+    got = {r.stage: r for r in B.ordered_session_funnel(events).collect()}
+    assert (got["view"].sessions, got["cart"].sessions, got["purchase"].sessions) == (v, c, p)
+    assert got["purchase"].pct_of_previous <= 100.0
