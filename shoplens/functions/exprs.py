@@ -26,23 +26,12 @@ def percent(num: str | Column, den: str | Column, digits: int = 2) -> Column:
     return F.when(col_of(den) != 0, round_half_even(ratio, digits))
 
 
-def missing_text(c: str | Column) -> Column:
-    """True when a text value is NULL or empty."""
-    c = col_of(c)
-    return c.isNull() | (c == F.lit(""))
-
-
 def finite_or_zero(c: str | Column) -> Column:
     """Cast to double and turn NULL, NaN and +-infinity into 0."""
     d = col_of(c).cast("double")
     return F.when(d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(INF)), F.lit(0.0)).otherwise(d)
 
 
-def count_where(cond: Column) -> Column:
-    """Number of rows where ``cond`` holds (0 on an empty group)."""
-    return F.count_if(cond)
-
-
 def left_closed_bin(c: str | Column, edges: Sequence[float], labels: Sequence[str]) -> tuple[Column, Column]:
     """Ordinal (1-based) and label of the left-closed, right-open bin holding ``c``.
 

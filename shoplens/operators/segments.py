@@ -107,11 +107,6 @@ def add_labels(df: DataFrame, model: SegmentModel) -> DataFrame:
     return scaled.withColumn("cluster", near["cluster"]).withColumn("distance", F.sqrt(near["d2"])).drop(*zcols)
 
 
-def ordered_centroids(centres: Sequence[Sequence[float]]) -> tuple[tuple[float, ...], ...]:
-    """Centroids numbered by lexicographic order of their coordinates."""
-    return tuple(sorted(tuple(float(x) for x in c) for c in centres))
-
-
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     """Rows and share of rows per cluster (2 decimals)."""
     counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("sessions"))

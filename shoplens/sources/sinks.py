@@ -47,7 +47,3 @@ def write_table(
         # Partition columns come back last; restore the written column order.
         stored = stored.select(*df.columns)
     return stored
-
-
-def read_written(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)

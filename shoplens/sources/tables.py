@@ -2,7 +2,7 @@
 
 Inputs are read with a declared schema, so no scan infers types and every
 column the operators need is checked at the entry.  Parquet is the default;
-headed CSV is accepted for exports, with an explicit list of missing-value
+headed CSV exports are accepted too, with an explicit list of missing-value
 tokens.
 """
 
@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from shoplens.schemas import TABLE_SCHEMAS
 
-# Text that a CSV export uses for a missing value.
-CSV_NULL_TOKEN = ""
-
 # Field texts that CSV exports commonly use for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
 
@@ -31,19 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_file(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV export with a declared schema (standard quoting)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", CSV_NULL_TOKEN)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, missing_tokens=MISSING_TOKENS) -> DataFrame:
     """Read a headed CSV export (events or order lines) into ``schema``.
 
