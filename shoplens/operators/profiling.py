@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.exprs import finite_or_zero
+from shoplens.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -46,27 +47,32 @@ def null_profile(df: DataFrame) -> DataFrame:
 def describe_features(df: DataFrame, features: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each feature.
 
-    NULL, NaN and infinite values count as 0.  Quartiles interpolate linearly
-    between order statistics (position q*(n-1)); with ``approximate`` they are
-    values of the feature whose rank lies within n/``accuracy`` of q*n, which
-    needs bounded memory per task instead of every distinct value.
+    NULL, NaN and infinite values count as 0.  Exact quartiles interpolate
+    linearly between order statistics (position q*(n-1)), computed by
+    :func:`shoplens.operators.quantiles.exact_quantiles`, which keeps every
+    task's memory bounded.  With ``approximate`` they are values of the
+    feature whose rank lies within n/``accuracy`` of q*n, from one
+    bounded-memory aggregate.
     """
+    clean = df.select(*[finite_or_zero(f).alias(f"f{i}") for i, f in enumerate(features)])
     aggs = []
-    for i, name in enumerate(features):
-        x = finite_or_zero(name)
-        q = (
-            F.percentile_approx(x, list(QUARTILES), accuracy)
-            if approximate
-            else F.percentile(x, F.array(*[F.lit(v) for v in QUARTILES]))
-        )
+    for i in range(len(features)):
+        x = F.col(f"f{i}")
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
+        if approximate:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
+    stats = clean.agg(*aggs)
+    if approximate:
+        quartile = {i: [F.col(f"q{i}")[j].cast("double") for j in range(3)] for i in range(len(features))}
+    else:
+        exact = exact_quantiles(clean, [f"f{i}" for i in range(len(features))], QUARTILES)
+        quartile = {i: [F.lit(v).cast("double") for v in exact[f"f{i}"]] for i in range(len(features))}
     rows = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -74,11 +80,11 @@ def describe_features(df: DataFrame, features: Sequence[str], approximate: bool
             F.col(f"mean{i}").alias("mean"),
             F.col(f"std{i}").alias("std"),
             F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].cast("double").alias("p25"),
-            F.col(f"q{i}")[1].cast("double").alias("p50"),
-            F.col(f"q{i}")[2].cast("double").alias("p75"),
+            quartile[i][0].alias("p25"),
+            quartile[i][1].alias("p50"),
+            quartile[i][2].alias("p75"),
             F.col(f"max{i}").alias("max"),
         )
         for i, name in enumerate(features)
     ]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return stats.select(F.inline(F.array(*rows)))

@@ -165,3 +165,17 @@ def test_ordered_funnel_matches_brute_force(spark):
     got = {r.stage: r for r in B.ordered_session_funnel(events).collect()}
     assert (got["view"].sessions, got["cart"].sessions, got["purchase"].sessions) == (v, c, p)
     assert got["purchase"].pct_of_previous <= 100.0
+
+
+def test_distributed_quantiles_equal_percentile(spark):
+    from shoplens.operators.quantiles import distributed_quantiles, exact_quantiles
+
+    rows = [(float(i % 17), float((i * 7919) % 1000) / 7.0, float(i)) for i in range(5000)] + [(3.0, 1.5, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    cols, qs = ["a", "b", "c"], (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
+    merged = exact_quantiles(df, cols, qs)
+    sorted_way = distributed_quantiles(df, cols, qs, partitions=5)
+    forced = exact_quantiles(df, cols, qs, max_distinct=0)
+    for c in cols:
+        assert sorted_way[c] == pytest.approx(merged[c], rel=1e-12)
+        assert forced[c] == pytest.approx(merged[c], rel=1e-12)
