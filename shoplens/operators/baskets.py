@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.exprs import join_dictionary
 from shoplens.operators.cleaning import categorized
+from shoplens.operators.ranking import sorted_positions
 
 ITEMSET_SCHEMA = T.StructType(
     [
@@ -77,9 +78,8 @@ def session_baskets(raw_events: DataFrame, min_items: int = 2) -> DataFrame:
 def basket_item_incidence(baskets: DataFrame, key: str = "user_session") -> DataFrame:
     """Long-form basket x item incidence with each item's position in the sorted vocabulary."""
     pairs = baskets.select(key, F.explode("items").alias("item"))
-    # The vocabulary is the catalogue's distinct items: one small task numbers them.
-    vocabulary = pairs.select("item").distinct()
-    vocabulary = vocabulary.select("item", (F.row_number().over(Window.orderBy("item")) - 1).cast("int").alias("item_index"))
+    vocabulary = sorted_positions(pairs.select("item").distinct(), "item", "item_index")
+    vocabulary = vocabulary.withColumn("item_index", F.col("item_index").cast("int"))
     return join_dictionary(pairs, vocabulary, "item").select(key, "item", "item_index")
 
 

@@ -179,3 +179,16 @@ def test_distributed_quantiles_equal_percentile(spark):
     for c in cols:
         assert sorted_way[c] == pytest.approx(merged[c], rel=1e-12)
         assert forced[c] == pytest.approx(merged[c], rel=1e-12)
+
+
+def test_sorted_positions_both_ways(spark):
+    from shoplens.operators.ranking import sorted_positions
+
+    # Made-up labels for the test, including non-ASCII and a trailing space.
+    labels = ["b", "a", "zé", "a ", "B", "日本", "m"] + [f"x{i:04d}" for i in range(300)]
+    values = spark.createDataFrame([(v,) for v in labels], "value string")
+    small = {r.value: r.code for r in sorted_positions(values, "value", "code").collect()}
+    big = {r.value: r.code for r in sorted_positions(values, "value", "code", max_single_task=0).collect()}
+    expected = {v: i for i, v in enumerate(sorted(labels, key=lambda s: s.encode("utf-8")))}
+    assert small == expected
+    assert big == expected
