@@ -134,8 +134,8 @@ def rules_with_counts(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0
     Extra columns: ``n_a``, ``n_c``, ``n_ac`` and ``lift_key``, the lift computed
     from the counts alone, so that a rule and its mirror image compare equal.
     """
-    too_long = itemsets.filter(F.col("length") > MAX_ITEMSET_LENGTH).limit(1).count()
-    if too_long:
+    longest = itemsets.agg(F.max("length")).first()[0]
+    if longest is not None and longest > MAX_ITEMSET_LENGTH:
         raise ValueError(f"itemsets longer than {MAX_ITEMSET_LENGTH} items cannot be split into rules")
     n = F.lit(n_baskets).cast("decimal(20,0)")
     counts = itemsets.select(F.col("itemsets").alias("side"), F.col("basket_count").alias("side_count"))
