@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,7 +215,7 @@ def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame
     path = table_path(spark, data_dir, "models/session_segments")
     try:
         model = K.load_model(spark, path)
-    except Exception:
+    except AnalysisException:
         segment_sessions(spark, data_dir)
         model = K.load_model(spark, path)
     scored = stored_session_features(spark, data_dir) if sessions is None else sessions
