@@ -37,10 +37,12 @@ def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_item_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form basket x item incidence with each item's position in the sorted vocabulary."""
     return A.basket_item_incidence(A.session_baskets(read_shop_events(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Every category set in at least ``min_support`` of the session baskets, stored."""
     baskets = _stored_session_baskets(spark, data_dir)
     return write_table(A.frequent_itemsets(baskets, min_support), table_path(spark, data_dir, "session_itemsets"))
 
@@ -57,18 +59,22 @@ def basket_rule_mining(spark: SparkSession, data_dir: str, min_support: float =
 
 
 def top_rules(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n session rules with the highest exact lift."""
     return A.top_rules(session_rules(spark, data_dir), n)
 
 
 def filter_rules(spark: SparkSession, data_dir: str, min_confidence: float = 0.5, pattern: str | None = None) -> DataFrame:
+    """Session rules above a confidence floor, optionally matching a pattern on either side."""
     return A.filter_rules(session_rules(spark, data_dir), min_confidence, pattern)
 
 
 def rule_graph(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Edges between the two sides of the n strongest session rules, weighted by lift."""
     return A.rule_graph(A.top_rules(session_rules(spark, data_dir), n))
 
 
 def mining_summary(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Counts along the mining path: raw and categorised rows, baskets, items, itemsets, rules."""
     baskets = _stored_session_baskets(spark, data_dir)
     _, itemsets, rules = _mine(spark, data_dir, baskets, "session", min_support)
     return A.mining_summary(read_shop_events(spark, data_dir), baskets, itemsets, rules, min_support)

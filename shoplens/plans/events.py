@@ -29,6 +29,7 @@ PREPARED_COLUMNS = [
 
 
 def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events of the input folder's clickstream (see :func:`shoplens.operators.cleaning.clean_events`)."""
     return clean_events(read_shop_events(spark, data_dir))
 
 
@@ -66,82 +67,102 @@ def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, and type and missing values per column, of the raw clickstream."""
     return null_profile(read_shop_events(spark, data_dir))
 
 
 def describe_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, extremes and exact quartiles of the seven session clustering features."""
     return describe_features(session_rows(cleaned_events(spark, data_dir)), SESSION_FEATURES)
 
 
 def approx_session_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary with approximate quartiles, in bounded memory for very large session tables."""
     return describe_features(session_rows(cleaned_events(spark, data_dir)), SESSION_FEATURES, approximate=True)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events with exact distinct users, sessions and non-empty categories."""
     return B.dataset_overview(cleaned_events(spark, data_dir))
 
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events with HyperLogLog estimates of distinct users, sessions and categories."""
     return B.approx_dataset_overview(cleaned_events(spark, data_dir))
 
 
 def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View, cart and purchase counts of the cleaned events with their rates (a ratio of counts)."""
     return B.event_funnel(cleaned_events(spark, data_dir))
 
 
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts and view-to-purchase rate per calendar date."""
     return B.daily_funnel(cleaned_events(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and estimated distinct users and sessions per calendar date."""
     return B.approx_daily_active_users(cleaned_events(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events per observed hour of day."""
     return B.hourly_activity(cleaned_events(spark, data_dir))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events per observed weekday, with the day's name."""
     return B.weekday_activity(cleaned_events(spark, data_dir))
 
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday and weekend event counts with their shares."""
     return B.weekend_split(cleaned_events(spark, data_dir))
 
 
 def hourly_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events per hour for each funnel event type."""
     return B.hourly_by_type(cleaned_events(spark, data_dir))
 
 
 def activity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest and quietest hour and weekday."""
     return B.activity_extremes(cleaned_events(spark, data_dir))
 
 
 def top_viewed_categories(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n most viewed categories."""
     return B.top_viewed_categories(cleaned_events(spark, data_dir), n)
 
 
 def top_purchased_categories(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n most purchased categories."""
     return B.top_purchased_categories(cleaned_events(spark, data_dir), n)
 
 
 def top_revenue_categories(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n categories with most purchase revenue (exact decimal sums)."""
     return B.top_revenue_categories(cleaned_events(spark, data_dir), n)
 
 
 def category_conversion(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Stage counts and purchase-to-view rate of the n most viewed categories."""
     return B.category_conversion(cleaned_events(spark, data_dir), n)
 
 
 def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events per price band."""
     return B.price_band_counts(cleaned_events(spark, data_dir))
 
 
 def price_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts and purchase-to-view rate per price band."""
     return B.price_band_conversion(cleaned_events(spark, data_dir))
 
 
 def price_band_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst converting price bands."""
     return B.price_band_extremes(B.price_band_conversion(cleaned_events(spark, data_dir)))
 
 

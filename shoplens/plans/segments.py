@@ -53,10 +53,12 @@ class Scaled:
 
 
 def stored_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session features of the input, stored and read back for the iterative jobs."""
     return write_table(session_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "session_features"))
 
 
 def scale(features_df: DataFrame, key: str, features) -> Scaled:
+    """Feature matrix, fitted scaler and z-scores of any keyed feature table."""
     matrix = K.feature_matrix(features_df, key, features)
     scaler = K.fit_scaler(matrix, features)
     z = K.standardize(matrix, key, scaler)
@@ -64,6 +66,7 @@ def scale(features_df: DataFrame, key: str, features) -> Scaled:
 
 
 def scaled_sessions(spark: SparkSession, data_dir: str) -> Scaled:
+    """z-scored session features with the fitted scaler."""
     return scale(stored_session_features(spark, data_dir), SESSION_KEY, SESSION_FEATURES)
 
 
@@ -134,6 +137,7 @@ def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, max_exa
 
 
 def sweep_table(spark: SparkSession, result: Sweep) -> DataFrame:
+    """The sweep as (k, inertia, silhouette, best) rows."""
     rows = [
         (int(k), result.fits[k].inertia, result.scores[k].silhouette, k == result.best_k)
         for k in sorted(result.fits)
@@ -172,6 +176,7 @@ def segment(s: Scaled, k: int | None = None, n_init: int = N_INIT, seed: int = S
 
 
 def segment_sessions(spark: SparkSession, data_dir: str, k: int | None = None) -> Segmentation:
+    """Fit the session segmentation and store its model tables."""
     seg = segment(scaled_sessions(spark, data_dir), k)
     K.save_model(spark, seg.model, table_path(spark, data_dir, "models/session_segments"))
     return seg
@@ -183,6 +188,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int | None = None) ->
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Sessions and share of sessions per cluster."""
     return K.cluster_sizes(segment_sessions(spark, data_dir, k).assigned)
 
 
@@ -192,16 +198,19 @@ def labelled_sessions(seg: Segmentation) -> DataFrame:
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Mean unscaled session features per cluster, stored as the cluster profile table."""
     seg = segment_sessions(spark, data_dir, k)
     profiles = K.cluster_profiles(labelled_sessions(seg), SESSION_FEATURES)
     return write_table(profiles, table_path(spark, data_dir, "cluster_profiles"))
 
 
 def cluster_conversion(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Events, purchases and spend per cluster, purchases as a share of all events."""
     return K.cluster_conversion(labelled_sessions(segment_sessions(spark, data_dir, k)))
 
 
 def target_cluster(spark: SparkSession, data_dir: str, by: str = "purchase_amount", k: int | None = None) -> DataFrame:
+    """The cluster with the highest mean of ``by`` (purchase amount by default)."""
     seg = segment_sessions(spark, data_dir, k)
     return K.target_cluster(K.cluster_profiles(labelled_sessions(seg), SESSION_FEATURES), by)
 
@@ -244,11 +253,13 @@ def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None,
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's centred z vector projected onto the first two principal components."""
     s = scaled_sessions(spark, data_dir)
     return project(s.z, SESSION_KEY, s.zcols, fit_components(s.z, s.zcols, 2))
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained-variance ratios and loadings of the first two principal components."""
     s = scaled_sessions(spark, data_dir)
     return explained_variance(spark, fit_components(s.z, s.zcols, 2))
 
