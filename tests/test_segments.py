@@ -153,3 +153,22 @@ def test_customer_segmentation_shape(spark):
     rows = out.collect()
     assert {r.k for r in rows} == {3}
     assert {r.cluster for r in rows} <= {0, 1, 2}
+
+
+def test_customer_segmentation_laws(spark):
+    folder = data_dir("sf0.01")
+    from shoplens.plans.orders import order_preprocessing
+    from shoplens.schemas import CUSTOMER_FEATURES
+
+    customers = order_preprocessing(spark, folder)
+    scaled = S.scale(customers, "customer_id", CUSTOMER_FEATURES)
+    seg = S.segment(scaled, k=4, n_init=3)
+    rows = seg.assigned.collect()
+    z = np.array([[r[c] for c in scaled.zcols] for r in rows])
+    lab = np.array([r.cluster for r in rows])
+    centres = np.array(seg.model.centroids)
+    d2 = ((z[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert (d2[np.arange(len(z)), lab] <= d2.min(axis=1) + 1e-9).all()
+    for c in np.unique(lab):
+        assert np.allclose(z[lab == c].mean(axis=0), centres[c], atol=1e-7)
+    assert len(np.unique(lab)) <= 4

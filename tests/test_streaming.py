@@ -91,3 +91,20 @@ def test_stream_chat_upsert_equals_batch_and_replay(spark, tmp_path):
     SC.start_save_effects(SC.save_stream(spark, str(incoming)), log, ckpt).awaitTermination()
     assert rows(C.merged_summary(SC.current_conversations(spark, docs, log))) == rows(want)
     assert read_chat_saves(spark, folder).count() > 0
+
+
+def test_stream_session_features_resume_from_checkpoint(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    staging, incoming = tmp_path / "staging", tmp_path / "incoming"
+    paths = split_table(f"{folder}/shop_events.parquet", str(staging), "events", 4)
+    os.makedirs(incoming)
+    log, ckpt = str(tmp_path / "sessions"), str(tmp_path / "ck")
+    for p in paths[:2]:
+        shutil.copy(p, incoming)
+    SE.start_session_features(SE.event_stream(spark, str(incoming), max_files_per_trigger=1), log, ckpt).awaitTermination()
+    for p in paths[2:]:
+        shutil.copy(p, incoming)
+    SE.start_session_features(SE.event_stream(spark, str(incoming), max_files_per_trigger=1), log, ckpt).awaitTermination()
+    got = SE.read_change_log(spark, log, ["user_session"])
+    want = session_features(clean_events(read_shop_events(spark, folder)))
+    assert rows(got.select(*want.columns)) == rows(want)
