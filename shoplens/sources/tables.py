@@ -77,12 +77,25 @@ def read_conversation_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+# Quoted items of a Python-style list or set text such as "['a', 'b']" or "frozenset({'a', 'b'})".
+REPR_ITEM = r"'((?:[^'\\]|\\.)*)'|\"((?:[^\"\\]|\\.)*)\""
+
+
+def repr_list(text) -> "F.Column":
+    """Array of the quoted strings in a Python-style list or set text, in order; never evaluated."""
+    single = F.regexp_extract_all(text, F.lit(REPR_ITEM), 1)
+    double = F.regexp_extract_all(text, F.lit(REPR_ITEM), 2)
+    return F.zip_with(single, double, lambda a, b: F.when(a != F.lit(""), a).otherwise(b))
+
+
+def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet", lists: str = "json") -> DataFrame:
     """Read back a stored result table.
 
     Parquet keeps its own types.  A CSV export written by
     :func:`shoplens.sources.sinks.write_table` holds arrays and structs as JSON
     text; given the table's ``schema`` they are parsed back into their types.
+    With ``lists="repr"``, array-of-string columns hold Python-style list or
+    set text instead (as pandas writes them) and are parsed by pattern.
     """
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
@@ -95,14 +108,14 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType | None = No
         ]
     )
     raw = spark.read.schema(text_schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    return raw.select(
-        *[
-            F.from_json(F.col(f.name), f.dataType).alias(f.name)
-            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    def parsed(f: T.StructField):
+        if lists == "repr" and isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType):
+            return repr_list(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.from_json(F.col(f.name), f.dataType).alias(f.name)
+        return F.col(f.name)
+
+    return raw.select(*[parsed(f) for f in schema.fields])
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

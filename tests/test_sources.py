@@ -67,3 +67,15 @@ def test_one_hot_keeps_every_value(spark):
     assert (rows[1].pay_credit_card, rows[1].pay_other) == (True, False)
     assert (rows[2].pay_credit_card, rows[2].pay_other) == (False, False)
     assert (rows[3].pay_credit_card, rows[3].pay_other) == (False, True)
+
+
+def test_repr_list_results(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # Made-up rows for the test, written the way pandas writes lists and frozensets to CSV.
+    text = 'support,itemsets\n0.5,"frozenset({\'a.x\', \'b.y\'})"\n0.25,"[\'x\', ""it\'s""]"\n0.1,[]\n'
+    path = tmp_path / "itemsets.csv"
+    path.write_text(text, encoding="utf-8")
+    schema = T.StructType([T.StructField("support", T.DoubleType()), T.StructField("itemsets", T.ArrayType(T.StringType()))])
+    rows = read_result(spark, str(path), schema, fmt="csv", lists="repr").collect()
+    assert [r.itemsets for r in rows] == [["a.x", "b.y"], ["x", "it's"], []]
