@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,47 +45,52 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+DESCRIBE_SCHEMA = T.StructType(
+    [T.StructField("feature", T.StringType()), T.StructField("count", T.LongType())]
+    + [T.StructField(name, T.DoubleType()) for name in ("mean", "std", "min", "p25", "p50", "p75", "max")]
+)
+
+
 def describe_features(df: DataFrame, features: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each feature.
 
     NULL, NaN and infinite values count as 0.  Exact quartiles interpolate
     linearly between order statistics (position q*(n-1)), computed by
     :func:`shoplens.operators.quantiles.exact_quantiles`, which keeps every
-    task's memory bounded.  With ``approximate`` they are values of the
-    feature whose rank lies within n/``accuracy`` of q*n, from one
-    bounded-memory aggregate.
+    task's memory bounded; the feature columns are persisted for its passes
+    and the few resulting numbers are returned as a small table.  With
+    ``approximate`` the quartiles are values of the feature whose rank lies
+    within n/``accuracy`` of q*n, from one bounded-memory aggregate.
     """
-    clean = df.select(*[finite_or_zero(f).alias(f"f{i}") for i, f in enumerate(features)])
-    aggs = []
-    for i in range(len(features)):
-        x = F.col(f"f{i}")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-        if approximate:
-            aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
-    stats = clean.agg(*aggs)
+    names = [f"f{i}" for i in range(len(features))]
+    clean = df.select(*[finite_or_zero(f).alias(n) for f, n in zip(features, names)])
+    stats = []
+    for n in names:
+        x = F.col(n)
+        stats += [F.count(x).alias(f"{n}_n"), F.avg(x).alias(f"{n}_mean"), F.stddev_samp(x).alias(f"{n}_std"), F.min(x).alias(f"{n}_min"), F.max(x).alias(f"{n}_max")]
     if approximate:
-        quartile = {i: [F.col(f"q{i}")[j].cast("double") for j in range(3)] for i in range(len(features))}
-    else:
-        exact = exact_quantiles(clean, [f"f{i}" for i in range(len(features))], QUARTILES)
-        quartile = {i: [F.lit(v).cast("double") for v in exact[f"f{i}"]] for i in range(len(features))}
-    rows = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(f"n{i}").cast("long").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"),
-            F.col(f"min{i}").alias("min"),
-            quartile[i][0].alias("p25"),
-            quartile[i][1].alias("p50"),
-            quartile[i][2].alias("p75"),
-            F.col(f"max{i}").alias("max"),
-        )
-        for i, name in enumerate(features)
+        aggs = stats + [F.percentile_approx(F.col(n), list(QUARTILES), accuracy).alias(f"{n}_q") for n in names]
+        rows = [
+            F.struct(
+                F.lit(feature).alias("feature"),
+                F.col(f"{n}_n").cast("long").alias("count"),
+                F.col(f"{n}_mean").alias("mean"),
+                F.col(f"{n}_std").alias("std"),
+                F.col(f"{n}_min").alias("min"),
+                *[F.col(f"{n}_q")[j].cast("double").alias(label) for j, label in enumerate(("p25", "p50", "p75"))],
+                F.col(f"{n}_max").alias("max"),
+            )
+            for feature, n in zip(features, names)
+        ]
+        return clean.agg(*aggs).select(F.inline(F.array(*rows)))
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = clean.agg(*stats, *[F.approx_count_distinct(n).alias(f"{n}_d") for n in names]).first()
+        quartiles = exact_quantiles(clean, names, QUARTILES, distinct=[row[f"{n}_d"] or 0 for n in names])
+    finally:
+        clean.unpersist()
+    out = [
+        (feature, row[f"{n}_n"], row[f"{n}_mean"], row[f"{n}_std"], row[f"{n}_min"], *quartiles[n], row[f"{n}_max"])
+        for feature, n in zip(features, names)
     ]
-    return stats.select(F.inline(F.array(*rows)))
+    return df.sparkSession.createDataFrame(out, DESCRIBE_SCHEMA)
