@@ -279,6 +279,15 @@ def session_segmentation(spark: SparkSession, data_dir: str, k: int | None = Non
     return summary.withColumn("k", F.lit(seg.model.k)).orderBy("cluster")
 
 
+def customer_cluster_profiles(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Customers and mean unscaled customer features per customer segment (k chosen by silhouette unless given)."""
+    customers = order_preprocessing(spark, data_dir)
+    seg = segment(scale(customers, CUSTOMER_KEY, CUSTOMER_FEATURES), k)
+    labelled = K.add_labels(customers, seg.model)
+    sizes = labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("customers"))
+    return sizes.join(K.cluster_profiles(labelled, CUSTOMER_FEATURES), "cluster").orderBy("cluster")
+
+
 def customer_segmentation(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """K-Means over the eleven scaled customer features, k chosen by silhouette; the model is stored."""
     customers = order_preprocessing(spark, data_dir)

@@ -172,3 +172,15 @@ def test_customer_segmentation_laws(spark):
     for c in np.unique(lab):
         assert np.allclose(z[lab == c].mean(axis=0), centres[c], atol=1e-7)
     assert len(np.unique(lab)) <= 4
+
+
+def test_customer_cluster_profiles_consistent(spark):
+    from shoplens.plans.orders import order_preprocessing
+
+    folder = data_dir("sf0.01")
+    profiles = S.customer_cluster_profiles(spark, folder, k=3).collect()
+    customers = order_preprocessing(spark, folder).collect()
+    assert sum(r.customers for r in profiles) == len(customers)
+    overall = sum(c.total_amount for c in customers) / len(customers)
+    weighted = sum(r.customers * r.total_amount for r in profiles) / len(customers)
+    assert weighted == pytest.approx(overall, rel=1e-9)
