@@ -325,6 +325,24 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def repeat_buyers(events: DataFrame) -> DataFrame:
+    """Per calendar month: users who purchase, users who purchase in two or more sessions, and their share.
+
+    Purchases are first reduced to distinct (month, user, session) triples, so
+    a user with many purchases in one session counts once there and a heavy
+    user's rows collapse before the per-user count.
+    """
+    month = F.trunc(F.to_date("event_time"), "month").alias("month")
+    triples = events.filter(_is("purchase")).select(month, "user_id", "user_session").distinct()
+    per_user = triples.groupBy("month", "user_id").agg(F.count(F.lit(1)).alias("sessions"))
+    return (
+        per_user.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("purchasing_users"), F.count_if(F.col("sessions") >= 2).alias("repeat_buyers"))
+        .withColumn("repeat_share_pct", percent("repeat_buyers", "purchasing_users"))
+        .orderBy("month")
+    )
+
+
 def with_price_band(events: DataFrame, edges=PRICE_BAND_EDGES, labels=PRICE_BAND_LABELS) -> DataFrame:
     """Adds band_order and band; negative, NaN and NULL prices get no band."""
     ordinal, label = left_closed_bin("price", edges, labels)

@@ -176,6 +176,11 @@ def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ordered_session_funnel(cleaned_events(spark, data_dir))
 
 
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchasing users, users buying in two or more sessions, and their share, per calendar month."""
+    return B.repeat_buyers(cleaned_events(spark, data_dir))
+
+
 def behaviour_tables(spark: SparkSession, data_dir: str, events: DataFrame, n: int = 15) -> dict[str, DataFrame]:
     """Every table of the behaviour study, keyed by name.
 
@@ -388,6 +393,13 @@ SELECT brand, COUNT(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
             ELSE round_even(100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase') / COUNT(*) FILTER (WHERE event_type = 'view') * 100, 0) / 100 END AS conversion_pct
 FROM events WHERE brand IS NOT NULL AND brand <> '' GROUP BY brand ORDER BY views DESC, brand"""
 
+REPEAT_BUYERS_SQL = CLEANED_EVENTS_SQL + """
+, t AS (SELECT DISTINCT CAST(date_trunc('month', event_time) AS DATE) AS month, user_id, user_session FROM events WHERE event_type = 'purchase'),
+u AS (SELECT month, user_id, COUNT(*) AS sessions FROM t GROUP BY 1, 2)
+SELECT month, COUNT(*)::BIGINT AS purchasing_users, COUNT(*) FILTER (WHERE sessions >= 2)::BIGINT AS repeat_buyers,
+       round_even(100.0::DOUBLE * COUNT(*) FILTER (WHERE sessions >= 2) / COUNT(*) * 100, 0) / 100 AS repeat_share_pct
+FROM u GROUP BY month ORDER BY month"""
+
 _FEATURE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS feature, {i} AS o, CASE WHEN {name} IS NULL OR isnan({name}::DOUBLE) OR isinf({name}::DOUBLE) "
     f"THEN 0.0 ELSE {name}::DOUBLE END AS x FROM sf"

@@ -24,6 +24,7 @@ CASES = [
     ("price_band_extremes", E.price_band_extremes, E.PRICE_BAND_EXTREMES_SQL, True),
     ("describe_session_features", E.describe_session_features, E.DESCRIBE_SESSION_FEATURES_SQL, True),
     ("brand_conversion", E.brand_conversion, E.BRAND_CONVERSION_SQL, True),
+    ("repeat_buyers", E.repeat_buyers, E.REPEAT_BUYERS_SQL, True),
 ]
 
 
