@@ -67,13 +67,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least
         found = windows.join(F.broadcast(own), "seed")
         hits = found if hits is None else hits.unionByName(found)
 
+    # One row per item and place, with only the stretch of the document that the item would cover.
     start = F.col("n") % F.col("windows") - F.col("item_at")
-    agreeing = F.size(F.filter(F.col("item_words"), lambda word, i: F.get(F.col("words"), start + i) == word))
+    stretch = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words"))
+    places = hits.select("key", "item_id", "item_words", stretch.alias("stretch"), F.least(start, F.lit(0)).alias("shift")).distinct()
+    agreeing = F.size(F.filter("item_words", lambda word, i: F.get("stretch", i + F.col("shift")) == word))
     return (
-        hits.select("key", "item_id", (agreeing / F.size("item_words")).alias("overlap"))
+        places.groupBy(F.col("key").alias(key), "item_id")
+        .agg(F.max(agreeing / F.size("item_words")).alias("overlap"))
         .filter(F.col("overlap") >= least_overlap)
-        .groupBy(F.col("key").alias(key), "item_id")
-        .agg(F.max("overlap").alias("overlap"))
     )
 
 
