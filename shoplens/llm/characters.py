@@ -14,7 +14,7 @@ def text_blocks(texts: Sequence[str | None], margin: int, chars: int = BLOCK_CHA
     """Consecutive texts joined to blocks of about ``chars`` characters.
 
     Yields which texts a block holds, its code points, and where each text starts, with the
-    block's end added.  ``margin`` spaces stand before each text.  A text
+    end of the last one added.  ``margin`` spaces stand before each text and after the last.  A text
     longer than a block has a block to itself.
     """
     at, gap = 0, " " * margin
@@ -24,7 +24,7 @@ def text_blocks(texts: Sequence[str | None], margin: int, chars: int = BLOCK_CHA
             size += len(texts[end] or "") + margin
             end += 1
         part = [gap + (t or "") for t in texts[at:end]]
-        codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), "<u4")
+        codes = np.frombuffer("".join([*part, gap]).encode("utf-32-le", "surrogatepass"), "<u4")
         yield slice(at, end), codes, np.cumsum([0, *map(len, part)])
         at = end
 

@@ -76,7 +76,8 @@ class LanguageModels:
         for part, codes, starts in text_blocks([t.lower() if t else "" for t in texts], ORDER):
             codes, at = prepared(codes)
             hashes = gram_hashes(codes, ORDER)
-            bounds = np.searchsorted(at, starts)
+            # The space that ends a text's last word is the first before the next text.
+            bounds = np.searchsorted(at, starts + 1)
             sums = np.zeros((len(starts) - 1, len(self.languages)))
             step = max(1, (1 << 21) // len(self.languages))
             for low in range(0, len(at), step):

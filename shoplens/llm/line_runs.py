@@ -42,6 +42,8 @@ def repeated_runs(rows: DataFrame, row: str) -> DataFrame:
     length, runs = 1, None
     while True:
         intervals = suffixes.groupBy("name").agg(F.min(F.struct("row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        # Stored by themselves, so that the join can split an interval that very many suffixes share.
+        intervals = stored(intervals.drop("n"), "intervals")
         shared = stored(suffixes.join(intervals, "name").select("row", "start", "name", (F.struct("row", "start") != F.col("first")).alias("later")), "suffixes")
         found = shared.filter("later").select("row", "start", F.lit(length).alias("lines"))
         runs = found if runs is None else runs.unionByName(found)

@@ -51,7 +51,9 @@ def drop_repeated_passages(docs: DataFrame, sentences: int = SENTENCES) -> DataF
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     runs = sentence_runs(rows, row, sentences)
     repeated = runs.groupBy("hash", "characters").agg(F.min(F.struct(row, "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = runs.join(repeated.drop("n"), ["hash", "characters"]).filter(F.struct(row, "start") != F.col("first"))
+    # Stored by itself, so that the join can split a run that very many documents share.
+    repeated = stored(repeated.drop("n"), "repeated-runs")
+    later = runs.join(repeated, ["hash", "characters"]).filter(F.struct(row, "start") != F.col("first"))
     covered = later.select(row, F.explode(F.sequence("start", F.col("start") + sentences - 1)).alias("n"))
     marks = covered.groupBy(row).agg(F.collect_set("n").alias("n")).withColumn("removed_sentences", F.size("n"))
     return without_parts(rows, marks, row, sentences_of(F.col("text")), "", ["removed_sentences"])

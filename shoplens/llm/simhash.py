@@ -93,11 +93,12 @@ def links_within(shard: np.ndarray, ring: np.ndarray, fp: np.ndarray, max_bits:
     the next but one and so on, until the shard ends or the rings lie too far apart.
     """
     root, live, step = np.arange(len(fp)), np.arange(len(fp)), 1
+    bits = fp.view(np.uint64)
     while len(live := live[live + step < len(fp)]):
         other = live + step
         near = (shard[live] == shard[other]) & (ring[other] - ring[live] <= max_bits)
         live, other = live[near], other[near]
-        linked = np.bitwise_count(fp[live] ^ fp[other]) <= max_bits
+        linked = np.bitwise_count(bits[live] ^ bits[other]) <= max_bits
         root = joined_roots(root, live[linked], other[linked])
         step += 1
     rest = np.flatnonzero(root != np.arange(len(fp)))
@@ -111,7 +112,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, leaf_
     one per fingerprint and shard.
     """
     rows = stored(fingerprints.select("fp", F.explode(leaves(max_bits)).alias("leaf")), "leaves")
-    parts = rows.groupBy("leaf").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored by itself, so that the join can split a leaf with very many fingerprints.
+    parts = stored(rows.groupBy("leaf").agg(F.count("*").alias("n")).filter("n > 1"), "leaf-sizes")
     own = F.pmod(F.xxhash64("fp"), F.col("parts"))
     shards = (
         rows.join(parts.select("leaf", F.ceil(F.col("n") / leaf_rows).alias("parts")), "leaf")
@@ -132,7 +134,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, leaf_
             yield linked(rest)
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = links_within(rows["shard"].to_numpy(), rows["ring"].to_numpy(), rows["fp"].to_numpy(), max_bits)
+        a, b = links_within(rows["shard"].to_numpy(), rows["ring"].to_numpy(), rows["fp"].to_numpy("int64"), max_bits)
         return pd.DataFrame({"a": a, "b": b})
 
     return shards.repartition("shard").sortWithinPartitions("shard", "ring").mapInPandas(search, "a long, b long")
