@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from shoplens.config import table_path
 from shoplens.operators import segments as K
 from shoplens.operators.pca import explained_variance, fit_components, project
-from shoplens.operators.kmeans import MAX_EXACT_VECTORS, SilhouetteResult, required_sample, silhouettes, sweep_kmeans
+from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, hashed_share, required_sample, silhouettes, sweep_kmeans
 from shoplens.plans.events import cleaned_events
 from shoplens.plans.orders import order_preprocessing
 from shoplens.operators.sessions import session_features as session_rows
@@ -102,35 +103,45 @@ def weighted_z(s: Scaled) -> DataFrame:
     return vectors
 
 
-def scored_rows(s: Scaled, vectors: DataFrame, max_exact: int, seed: int):
-    """Rows whose silhouette is computed: every distinct vector when few, else a hash sample of rows."""
-    distinct = vectors.count()
-    if distinct <= max_exact:
-        rows = vectors.collect()
-        exact = True
-    else:
-        total = s.z.count()
-        rate = min(1.0, math.ceil(required_sample() * 1.2) / total)
-        bucket = F.abs(F.xxhash64(F.col(s.key), F.lit(seed))) % F.lit(1_000_000)
-        sample = s.z.filter(bucket < F.lit(int(rate * 1_000_000)))
-        rows = sample.groupBy(*s.zcols).agg(F.count(F.lit(1)).cast("double").alias("w")).select(F.array(*s.zcols).alias("v"), "w").collect()
-        exact = rate >= 1.0
-    x = np.array([list(r.v) for r in rows], dtype=np.float64).reshape(len(rows), len(s.zcols))
-    w = np.array([r.w for r in rows], dtype=np.float64)
-    return x, w, exact
-
-
-def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, max_exact: int = MAX_EXACT_VECTORS) -> Sweep:
-    """Fit K-Means for each k and score it by Euclidean silhouette; the best k has the highest score."""
+def sampled_vectors(s: Scaled, error: float, seed: int) -> tuple[DataFrame, bool]:
+    """z vectors of a hash sample of rows, large enough for ``error`` at 95% confidence, and whether it holds all rows."""
+    rate = math.ceil(required_sample(error) * 1.2) / max(1, s.z.count())
+    sample = s.z.filter(hashed_share(s.key, F.lit(seed)) < rate)
+    return sample.groupBy(*s.zcols).agg(F.count(F.lit(1)).cast("double").alias("w")).select(F.array(*s.zcols).alias("v"), "w"), rate >= 1.0
+
+
+def mean_silhouettes(vectors: DataFrame, scored: DataFrame, centre_sets: list[np.ndarray]) -> tuple[list[float | None], int]:
+    """Mean silhouette of the scored rows for each centre set, and their number.
+
+    Scored vectors pass through the driver in blocks of bounded size; each
+    block is compared with all vectors in one distributed pass.  The work grows
+    with scored times all distinct vectors.
+    """
+    totals, weight = None, 0.0
+    rows = scored.toLocalIterator()
+    while block := list(islice(rows, SCORED_BLOCK)):
+        x, w = np.array([r.v for r in block], dtype=np.float64), np.array([r.w for r in block], dtype=np.float64)
+        values = [None if v is None else v * w.sum() for v in silhouettes(vectors, x, w, centre_sets)]
+        totals = values if totals is None else [None if t is None or v is None else t + v for t, v in zip(totals, values)]
+        weight += w.sum()
+    return [None if t is None else t / weight for t in totals or [None] * len(centre_sets)], int(weight)
+
+
+def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, error: float | None = None) -> Sweep:
+    """Fit K-Means for each k and score it by Euclidean silhouette; the best k has the highest score.
+
+    Every row is scored unless ``error`` asks for a sample that estimates the
+    score to within that much, for tables where all pairs cost too much.
+    """
     vectors = weighted_z(s)
     try:
         fits = sweep_kmeans(vectors, len(s.zcols), list(ks), n_init=n_init, seed=seed)
-        x, w, exact = scored_rows(s, vectors, max_exact, seed)
+        scored, exact = (vectors, True) if error is None else sampled_vectors(s, error, seed)
         ordered = sorted(fits)
-        values = silhouettes(vectors, x, w, [np.array(fits[k].centroids) for k in ordered])
+        values, count = mean_silhouettes(vectors, scored, [np.array(fits[k].centroids) for k in ordered]) if fits else ([], 0)
     finally:
         vectors.unpersist()
-    scores = {k: SilhouetteResult(len(fits[k].centroids), v, int(w.sum()), exact) for k, v in zip(ordered, values)}
+    scores = {k: SilhouetteResult(len(fits[k].centroids), v, count, exact) for k, v in zip(ordered, values)}
     rated = [(k, r.silhouette) for k, r in scores.items() if r.silhouette is not None]
     best_k = max(rated, key=lambda kv: (kv[1], -kv[0]))[0] if rated else min(ks)
     return Sweep(fits, scores, best_k)
@@ -145,9 +156,12 @@ def sweep_table(spark: SparkSession, result: Sweep) -> DataFrame:
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
-def choose_k(spark: SparkSession, data_dir: str, ks=K_RANGE, n_init: int = N_INIT) -> DataFrame:
-    """(k, inertia, silhouette, best) for each k of the sweep, stored."""
-    result = sweep(scaled_sessions(spark, data_dir), ks, n_init)
+def choose_k(spark: SparkSession, data_dir: str, ks=K_RANGE, n_init: int = N_INIT, error: float | None = None) -> DataFrame:
+    """(k, inertia, silhouette, best) for each k of the sweep, stored.
+
+    The silhouette is the mean over all sessions, or an estimate to within ``error`` if that is given.
+    """
+    result = sweep(scaled_sessions(spark, data_dir), ks, n_init, error=error)
     return write_table(sweep_table(spark, result), table_path(spark, data_dir, "session_k_sweep"))
 
 
@@ -233,23 +247,23 @@ def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame
     )
 
 
-def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None, max_exact: int = 0) -> DataFrame:
+def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None, error: float = ERROR) -> DataFrame:
     """Euclidean silhouette of the session segmentation from a hash sample of sessions.
 
-    The sample is large enough for an error of at most 0.02 with 95%
+    The sample is large enough for an error of at most ``error`` (0.02) with 95%
     confidence; when it covers every session the score is exact.
     """
     seg = segment_sessions(spark, data_dir, k)
     s = seg.scaled
     vectors = weighted_z(s)
     try:
-        x, w, exact = scored_rows(s, vectors, max_exact, SEED)
-        value = silhouettes(vectors, x, w, [np.array(seg.model.centroids)])[0]
+        scored, exact = sampled_vectors(s, error, SEED)
+        values, count = mean_silhouettes(vectors, scored, [np.array(seg.model.centroids)])
     finally:
         vectors.unpersist()
     present = seg.assigned.select("cluster").distinct().count()
     schema = "k int, silhouette_estimate double, sessions_scored long, exact boolean"
-    return spark.createDataFrame([(present, value, int(w.sum()), bool(exact))], schema)
+    return spark.createDataFrame([(present, values[0], count, exact)], schema)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

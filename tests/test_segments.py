@@ -78,9 +78,9 @@ def test_sampled_silhouette_error_bound(spark):
     vectors = S.weighted_z(scaled)
     fit = KM.sweep_kmeans(vectors, 3, [3], n_init=2)[3]
     centres = np.array(fit.centroids)
-    sx, sw, exact = S.scored_rows(scaled, vectors, 0, 42)
-    assert not exact and sw.sum() >= KM.required_sample()
-    estimate = KM.silhouettes(vectors, sx, sw, [centres])[0]
+    sample, exact = S.sampled_vectors(scaled, KM.ERROR, 42)
+    (estimate,), count = S.mean_silhouettes(vectors, sample, [centres])
+    assert not exact and count >= KM.required_sample()
     rows = vectors.collect()
     vx = np.array([r.v for r in rows])
     vw = np.array([r.w for r in rows])
@@ -88,6 +88,19 @@ def test_sampled_silhouette_error_bound(spark):
     assert abs(estimate - brute_silhouette(vx, labels, vw)) <= 0.02
 
 
+def test_every_row_is_scored_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(S, "SCORED_BLOCK", 70)
+    x = blobs(400, seed=3)
+    df = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "id string, a double, b double, c double")
+    scaled = S.scale(df, "id", ["a", "b", "c"])
+    result = S.sweep(scaled, ks=(2, 3), n_init=2)
+    z = np.array([[r[c] for c in scaled.zcols] for r in scaled.z.collect()])
+    for k, fit in result.fits.items():
+        labels = np.argmin(((z[:, None, :] - np.array(fit.centroids)[None]) ** 2).sum(axis=2), axis=1)
+        assert result.scores[k].exact and result.scores[k].scored == 400
+        assert result.scores[k].silhouette == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
+
+
 def test_kmeans_segments_laws_and_model_reuse(spark):
     folder = data_dir("sf0.01")
     seg = S.segment_sessions(spark, folder, k=4)
