@@ -19,7 +19,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,11 +191,26 @@ def rules_with_counts(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0
         "n_a",
         "n_c",
         "n_ac",
-        (num.cast("double") / den.cast("double")).alias("lift_key"),
+        ratio_digits(num, den).alias("lift_key"),
     )
     return measures
 
 
+def ratio_digits(num: Column, den: Column) -> Column:
+    """Whole part and 51 decimal digits of num / den by long division, to compare ratios of counts exactly."""
+    digits, rest = [], num.cast("decimal(38,0)")
+    for i in range(4):
+        left = rest % den
+        digits.append(((rest - left) / den).cast("decimal(20,0)").alias(f"d{i}"))
+        rest = (left * F.lit(10**17).cast("decimal(18,0)")).cast("decimal(38,0)")
+    return F.struct(*digits)
+
+
+def by_support(itemsets: DataFrame) -> DataFrame:
+    """Itemsets in most baskets first, then shorter ones, then by their items."""
+    return itemsets.orderBy(F.col("basket_count").desc(), "length", "itemsets")
+
+
 def by_strength(rules: DataFrame) -> DataFrame:
     """Rules ordered by exact lift, highest first, then by both sides' text."""
     return rules.orderBy(F.col("lift_key").desc(), "antecedents_str", "consequents_str")
@@ -224,8 +239,13 @@ def top_rules(rules: DataFrame, n: int = 10) -> DataFrame:
 
 
 def filter_rules(rules: DataFrame, min_confidence: float = 0.5, pattern: str | None = None) -> DataFrame:
-    """Rules with confidence above ``min_confidence`` and, if given, a regex match on either side."""
-    keep = F.col("confidence") > F.lit(min_confidence)
+    """Rules with confidence above ``min_confidence`` and, if given, a regex match on either side.
+
+    ``rules`` must carry the counts of :func:`rules_with_counts`.
+    """
+    # Compared on counts: the quotient of two doubles may miss the floor by its last bit.
+    floor = F.lit(repr(float(min_confidence))).cast("decimal(18,15)")
+    keep = F.col("n_ac").cast("decimal(19,0)") > F.col("n_a").cast("decimal(19,0)") * floor
     if pattern is not None:
         keep = keep & (F.col("antecedents_str").rlike(pattern) | F.col("consequents_str").rlike(pattern))
     return rules.filter(keep).select(

@@ -44,7 +44,8 @@ def basket_item_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every category set in at least ``min_support`` of the session baskets, stored."""
     baskets = _stored_session_baskets(spark, data_dir)
-    return write_table(A.frequent_itemsets(baskets, min_support), table_path(spark, data_dir, "session_itemsets"))
+    stored = write_table(A.frequent_itemsets(baskets, min_support), table_path(spark, data_dir, "session_itemsets"))
+    return A.by_support(stored)
 
 
 def session_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:

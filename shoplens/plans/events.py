@@ -63,7 +63,8 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned purchases ordered by session, stored as the purchase record table."""
-    return write_table(purchase_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "purchase_records"))
+    stored = write_table(purchase_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "purchase_records"))
+    return stored.orderBy("user_session")
 
 
 def null_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
