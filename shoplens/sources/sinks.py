@@ -37,7 +37,7 @@ def write_table(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.csv(path)
-        return spark.read.option("header", True).option("escape", '"').schema(out.schema).csv(path)
+        return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(out.schema).csv(path)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

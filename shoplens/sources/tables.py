@@ -85,7 +85,8 @@ def repr_list(text) -> "F.Column":
     """Array of the quoted strings in a Python-style list or set text, in order; never evaluated."""
     single = F.regexp_extract_all(text, F.lit(REPR_ITEM), 1)
     double = F.regexp_extract_all(text, F.lit(REPR_ITEM), 2)
-    return F.zip_with(single, double, lambda a, b: F.when(a != F.lit(""), a).otherwise(b))
+    quoted = F.zip_with(single, double, lambda a, b: F.when(a != F.lit(""), a).otherwise(b))
+    return F.transform(quoted, lambda item: F.regexp_replace(item, r"\\(.)", "$1"))
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet", lists: str = "json") -> DataFrame:
