@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import scratch_path, stored, text_or_empty
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on local disk with checkpoints in shared storage; without preallocation, which takes megabytes for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str | Column = "text") -> Column:
@@ -58,8 +61,9 @@ def start_digest_state(spark: SparkSession, source: str, target: str, checkpoint
     def write_changes(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{target}/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         return (
             seen.writeStream.outputMode("update")
@@ -69,10 +73,11 @@ def start_digest_state(spark: SparkSession, source: str, target: str, checkpoint
             .start()
         )
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def current_digests(spark: SparkSession, target: str) -> DataFrame:
