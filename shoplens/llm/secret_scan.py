@@ -19,8 +19,8 @@ from shoplens.llm.tables import stored, text_or_empty
 # Kind: pattern, group whose length counts, least length of that group.
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
     "identifier": (r"""(?i)\b(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 1),
