@@ -49,28 +49,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least
     Items of fewer words than a seed (7) are too short to tell a
     leak from chance and are ignored.  Repeated items are reported once per item_id.
     """
-    items = benchmark.select("item_id", word_hashes(text_or_empty()).alias("item_words"))
-    items = items.withColumn("seeds", seed_hashes(F.col("item_words"))).filter(F.size("seeds") > 0)
-    items = items.select("item_id", "item_words", (F.size("seeds") / len(SEEDS)).cast("int").alias("windows"), F.posexplode_outer("seeds").alias("n", "seed"))
-    items = stored(items.select("item_id", "item_words", "seed", (F.col("n") % F.col("windows")).alias("item_at")), "benchmark-seeds")
+    span = len(SEEDS[0])
+    items = benchmark.select("item_id", word_hashes(text_or_empty()).alias("item_words")).filter(F.size("item_words") >= span)
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    seeds = items.select("item", F.size("item_words").alias("length"), F.posexplode(seed_hashes(F.col("item_words"))).alias("n", "seed"))
+    seeds = stored(seeds.select("item", "length", "seed", (F.col("n") % (F.col("length") - span + 1)).alias("item_at")), "benchmark-seeds")
 
     # The outer form keeps the optimiser from computing all seeds once more to drop texts without any.
     words = docs.select(F.col(key).alias("key"), word_hashes(text_or_empty()).alias("words"))
     windows = words.withColumn("seeds", seed_hashes(F.col("words"))).select(
         "key", "words", (F.size("seeds") / len(SEEDS)).cast("int").alias("windows"), F.posexplode_outer("seeds").alias("n", "seed")
     )
-    # A large benchmark is matched in parts, so what is broadcast stays bounded.
-    parts = max(1, -(-items.count() // BROADCAST_ROWS))
+    # A large benchmark is matched in parts of bounded size; its rows hold numbers only, however long the items are.
+    parts = max(1, -(-seeds.count() // BROADCAST_ROWS))
     hits = None
     for part in range(parts):
-        own = items if parts == 1 else items.filter(F.pmod(F.xxhash64("item_id", "seed"), F.lit(parts)) == part)
+        own = seeds if parts == 1 else seeds.filter(F.pmod(F.xxhash64("item", "seed"), F.lit(parts)) == part)
         found = windows.join(F.broadcast(own), "seed")
         hits = found if hits is None else hits.unionByName(found)
 
     # One row per item and place, with only the stretch of the document that the item would cover.
     start = F.col("n") % F.col("windows") - F.col("item_at")
-    stretch = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words"))
-    places = hits.select("key", "item_id", "item_words", stretch.alias("stretch"), F.least(start, F.lit(0)).alias("shift")).distinct()
+    stretch = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length"))
+    places = hits.select("key", "item", stretch.alias("stretch"), F.least(start, F.lit(0)).alias("shift")).distinct().join(items, "item")
     agreeing = F.size(F.filter("item_words", lambda word, i: F.get("stretch", i + F.col("shift")) == word))
     return (
         places.groupBy(F.col("key").alias(key), "item_id")
