@@ -176,7 +176,8 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = TEXTS_P
     """Fit models on about ``texts_per_language`` texts of each language, or on all where there are fewer.
 
     ``labelled`` has text and lang; rows in which either is null are ignored.  Texts are chosen by a
-    hash of their content, so the choice does not depend on how the table is stored.
+    hash of their content, so the choice does not depend on how the table is stored.  A text with
+    many copies counts once, so copies cannot swell what reaches the driver.
     """
     labelled = labelled.select("text", "lang").dropna()
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -184,7 +185,7 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = TEXTS_P
         return fit_models([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
     chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    sample = chosen.toPandas().sort_values(["lang", "text"])
+    sample = chosen.distinct().toPandas().sort_values(["lang", "text"])
     return fit_models(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -109,12 +109,12 @@ def train_quality_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS
     """Fit a model on about ``documents`` rows of ``labelled`` (text, quality 0 or 1), or on all if there are fewer.
 
     Rows without a label are ignored; a null text counts as empty.  Rows are chosen by a hash of their
-    content.  Without labelled rows every score is 0.5.
+    content, and copies with the same label count once.  Without labelled rows every score is 0.5.
     """
     labelled = labelled.select("text", F.col("quality").cast("int").alias("quality")).filter("quality in (0, 1)")
     share = min(1.0, documents / max(1, labelled.count()))
     chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = chosen.toPandas().sort_values(["text", "quality"])
+    sample = chosen.distinct().toPandas().sort_values(["text", "quality"])
     return fit_quality(sample["text"].tolist(), sample["quality"].tolist())
 
 

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from conftest import data_dir
 from corpus_rows import documents
-from shoplens.llm import queries
+from shoplens.llm import language_id, quality, queries
 from shoplens.llm.decontamination import drop_leaks, find_leaks
 from shoplens.llm.language_id import fit_models, train_language_models
 from shoplens.llm.packing import default_tokenizer, pack_documents, piece_lengths
@@ -109,6 +109,24 @@ def test_leaks(spark, documents):
     assert drop_leaks(docs, bench.limit(0)).count() == 6
 
 
+def test_long_benchmark_items(spark, documents):
+    item = " ".join(f"word{i}" for i in range(5_000))
+    docs = documents([(1, f"before {item} after"), (2, " ".join(item.split()[:3_000])), (3, "something else entirely, with more than seven words in it")])
+    bench = spark.createDataFrame([(10, item), (11, ITEM)], "item_id long, text string")
+    assert [tuple(r) for r in find_leaks(docs, bench).collect()] == [(1, 10, 1.0)]
+
+
+def test_training_reads_copies_once(spark, monkeypatch):
+    rows = [("the same text", "en", 1)] * 500 + [(f"text number {i}", "en", i % 2) for i in range(20)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, quality int")
+    read = {}
+    monkeypatch.setattr(quality, "fit_quality", lambda texts, labels: read.update(quality=texts))
+    monkeypatch.setattr(language_id, "fit_models", lambda texts, languages: read.update(languages=texts))
+    quality.train_quality_model(labelled)
+    language_id.train_language_models(labelled)
+    assert len(read["quality"]) == len(read["languages"]) == 21
+
+
 def test_secrets(spark, documents):
     # Made-up credentials.
     loose = "Xk29fLmQ8vTz41bNcRw7YpUe"
