@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,21 @@ def target_cluster(profiles: DataFrame, by: str = "purchase_amount") -> DataFram
     ).filter(F.col("cluster").isNotNull())
 
 
+def segment_trend(labelled: DataFrame, model: SegmentModel) -> DataFrame:
+    """Sessions, share of the day, purchases and spend per session_date and cluster, with the cluster's centre in original units."""
+    scale = list(zip(model.scaler.means, model.scaler.stds))
+    centres = F.array(*[F.array(*[F.lit(float(z * std + mean)) for z, (mean, std) in zip(c, scale)]) for c in model.centroids])
+    daily = labelled.groupBy("session_date", F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("purchase_count").cast("long").alias("purchases"),
+        F.sum(F.col("purchase_amount").cast("decimal(20,2)")).cast("double").alias("amount"),
+    )
+    of_day = F.sum("sessions").over(Window.partitionBy("session_date"))
+    return daily.select(
+        "session_date", "cluster", "sessions", percent("sessions", of_day).alias("share_pct"), "purchases", "amount", centres[F.col("cluster")].alias("centre")
+    )
+
+
 SCALER_SCHEMA = T.StructType(
     [
         T.StructField("position", T.IntegerType()),

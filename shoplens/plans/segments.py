@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.config import table_path
+from shoplens.operators import baskets as A
 from shoplens.operators import segments as K
 from shoplens.operators.pca import explained_variance, fit_components, project
 from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, hashed_share, required_sample, silhouettes, sweep_kmeans
+from shoplens.plans.baskets import MIN_SUPPORT, session_baskets
 from shoplens.plans.events import cleaned_events
 from shoplens.plans.orders import order_preprocessing
+from shoplens.operators.sessions import session_feature_aggregates
 from shoplens.operators.sessions import session_features as session_rows
 from shoplens.schemas import CUSTOMER_FEATURES, SESSION_FEATURES
 from shoplens.sources.sinks import write_table
@@ -229,24 +233,60 @@ def target_cluster(spark: SparkSession, data_dir: str, by: str = "purchase_amoun
     return K.target_cluster(K.cluster_profiles(labelled_sessions(seg), SESSION_FEATURES), by)
 
 
+def stored_model(spark: SparkSession, data_dir: str) -> K.SegmentModel:
+    """The session model that ``kmeans_segments`` stores for this input; trained first only if there is none."""
+    path = table_path(spark, data_dir, "models/session_segments")
+    try:
+        return K.load_model(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return segment_sessions(spark, data_dir).model
+
+
 def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
     """Label sessions with the stored model (stored scaler, stored centroids), never refitting.
 
     The model is the one ``kmeans_segments`` stores for this input; it is
     trained first when absent.
     """
-    path = table_path(spark, data_dir, "models/session_segments")
-    try:
-        model = K.load_model(spark, path)
-    except AnalysisException:
-        segment_sessions(spark, data_dir)
-        model = K.load_model(spark, path)
+    model = stored_model(spark, data_dir)
     scored = stored_session_features(spark, data_dir) if sessions is None else sessions
     return K.score(K.feature_matrix(scored, SESSION_KEY, list(model.scaler.features)), SESSION_KEY, model).select(
         SESSION_KEY, F.col("cluster").cast("int"), "distance"
     )
 
 
+def segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and spend of the session segments from day to day, labelled with the stored model.
+
+    A session belongs to the date of its first event.
+    """
+    model = stored_model(spark, data_dir)
+    started = F.to_date(F.min("event_time")).alias("session_date")
+    sessions = cleaned_events(spark, data_dir).groupBy(SESSION_KEY).agg(*session_feature_aggregates(), started)
+    return K.segment_trend(K.add_labels(sessions, model), model)
+
+
+def category_affinity_by_segment(spark: SparkSession, data_dir: str, k: int | None = None, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Category rules mined within each session segment, stored with their cluster and its number of baskets.
+
+    Sessions that cleaning dropped have no segment, and their baskets are left out.
+    """
+    clusters = kmeans_segments(spark, data_dir, k).select(SESSION_KEY, "cluster")
+    baskets = session_baskets(spark, data_dir).join(clusters, SESSION_KEY)
+    baskets = write_table(baskets, table_path(spark, data_dir, "segment_baskets"))
+    sizes = sorted((r["cluster"], r["count"]) for r in baskets.groupBy("cluster").count().collect())
+    mined = []
+    # Without any basket, one empty table still gives the columns.
+    for cluster, n in sizes or [(0, 0)]:
+        own = A.frequent_itemsets(baskets.filter(F.col("cluster") == cluster), min_support, n_baskets=n)
+        itemsets = write_table(own, table_path(spark, data_dir, f"segment_itemsets/{cluster}"))
+        rules = A.rules_with_counts(itemsets, n).select(*A.RULE_COLUMNS)
+        mined.append(rules.select(F.lit(cluster).cast("int").alias("cluster"), F.lit(n).cast("long").alias("baskets"), "*"))
+    return write_table(reduce(DataFrame.unionByName, mined), table_path(spark, data_dir, "segment_rules"))
+
+
 def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None, error: float = ERROR) -> DataFrame:
     """Euclidean silhouette of the session segmentation from a hash sample of sessions.
 

@@ -197,3 +197,18 @@ def test_customer_cluster_profiles_consistent(spark):
     overall = sum(c.total_amount for c in customers) / len(customers)
     weighted = sum(r.customers * r.total_amount for r in profiles) / len(customers)
     assert weighted == pytest.approx(overall, rel=1e-9)
+
+
+def test_segment_trend_uses_the_stored_model(spark):
+    folder = data_dir("sf0.001")
+    seg = S.segment_sessions(spark, folder, k=3)
+    rows = S.segment_trend(spark, folder).collect()
+    labelled = S.labelled_sessions(seg).toPandas()
+    for cluster, own in labelled.groupby("cluster"):
+        days = [r for r in rows if r.cluster == cluster]
+        assert sum(r.sessions for r in days) == len(own)
+        assert sum(r.amount for r in days) == pytest.approx(own.purchase_amount.astype(float).sum())
+        means = own[list(SESSION_FEATURES)].astype(float).fillna(0).mean().tolist()
+        assert all(r.centre == pytest.approx(means, abs=1e-6) for r in days)
+    for date in {r.session_date for r in rows}:
+        assert sum(r.share_pct for r in rows if r.session_date == date) == pytest.approx(100, abs=0.02)
