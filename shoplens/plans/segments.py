@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.config import table_path
+from shoplens.functions.exprs import hashed_share
 from shoplens.operators import baskets as A
 from shoplens.operators import segments as K
 from shoplens.operators.pca import explained_variance, fit_components, project
-from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, hashed_share, required_sample, silhouettes, sweep_kmeans
+from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, required_sample, silhouettes, sweep_kmeans
 from shoplens.plans.baskets import MIN_SUPPORT, session_baskets
 from shoplens.plans.events import cleaned_events
 from shoplens.plans.orders import order_preprocessing
