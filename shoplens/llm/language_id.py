@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.exprs import hashed_share
 from shoplens.llm.characters import gram_hashes, text_blocks
 
 ORDER = 4
@@ -184,7 +185,7 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = TEXTS_P
     if not counts:
         return fit_models([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.filter(hashed_share("text") < share[F.col("lang")])
     sample = chosen.distinct().toPandas().sort_values(["lang", "text"])
     return fit_models(sample["text"].tolist(), sample["lang"].tolist())
 

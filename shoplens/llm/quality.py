@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.exprs import hashed_share
 from shoplens.llm.characters import MULTIPLIER, gram_hashes, text_blocks
 
 BUCKET_BITS = 17
@@ -113,7 +114,7 @@ def train_quality_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS
     """
     labelled = labelled.select("text", F.col("quality").cast("int").alias("quality")).filter("quality in (0, 1)")
     share = min(1.0, documents / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.filter(hashed_share("text") < share)
     sample = chosen.distinct().toPandas().sort_values(["text", "quality"])
     return fit_quality(sample["text"].tolist(), sample["quality"].tolist())
 
