@@ -16,6 +16,7 @@ The measures follow from the three counts and N.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -59,17 +60,18 @@ RULE_COLUMNS = [
 MAX_ITEMSET_LENGTH = 62
 
 
-def session_baskets(raw_events: DataFrame, min_items: int = 2) -> DataFrame:
+def session_baskets(raw_events: DataFrame, min_items: int = 2, extra: Sequence[Column] = ()) -> DataFrame:
     """Distinct categories of each session, over raw events of every type.
 
     Rows without a session or a category are left out; sessions touching
     fewer than ``min_items`` categories are dropped.  The number of rows is
-    the support denominator N.
+    the support denominator N.  ``extra`` adds further aggregates of the rows
+    that form a basket.
     """
     rows = categorized(raw_events).filter(F.col("user_session").isNotNull())
     return (
         rows.groupBy("user_session")
-        .agg(F.array_sort(F.collect_set("category_code")).alias("items"))
+        .agg(F.array_sort(F.collect_set("category_code")).alias("items"), *extra)
         .withColumn("item_count", F.size("items"))
         .filter(F.col("item_count") >= min_items)
     )
@@ -295,3 +297,65 @@ def mining_summary(raw_events: DataFrame, baskets: DataFrame, itemsets: DataFram
         itemsets.agg(one).scalar().alias("itemsets"),
         rules.agg(one).scalar().alias("rules"),
     )
+
+
+def containing(sets: DataFrame, wanted: DataFrame, items: str) -> DataFrame:
+    """Every row of ``sets`` (array column ``owned``) with every row of ``wanted`` whose ``items`` it all contains.
+
+    Rows meet on the first of the wanted items, so no set is compared with items it has nothing of.
+    """
+    owned = sets.withColumn("item", F.explode("owned"))
+    met = owned.join(wanted.withColumn("item", F.col(items)[0]), "item")
+    return met.filter(F.size(F.array_except(items, "owned")) == 0).drop("item")
+
+
+def coupon_targets(purchases: DataFrame, rules: DataFrame) -> DataFrame:
+    """Categories that rules suggest to each buyer and that the buyer has not purchased yet.
+
+    A rule applies to buyers of all its antecedents.  Each target comes with the
+    number of applying rules and the one with the highest lift.  Rules are
+    matched with distinct sets of purchased categories, of which there are far fewer than buyers.
+    ``rules`` must carry the counts of :func:`rules_with_counts`.
+    """
+    buyers = purchases.groupBy("user_id").agg(F.array_sort(F.collect_set("category_code")).alias("owned"))
+    strongest_first = F.struct(*[(-F.col(f"lift_key.d{i}")).alias(f"d{i}") for i in range(4)], "antecedents_str", "consequents_str")
+    applying = containing(buyers.select("owned").distinct(), rules, "antecedents").select(
+        "owned", F.explode(F.array_except("consequents", "owned")).alias("category_code"), strongest_first.alias("rule"), "confidence", "lift"
+    )
+    targets = applying.groupBy("owned", "category_code").agg(
+        F.count(F.lit(1)).alias("rules"), F.min(F.struct("rule", "confidence", "lift")).alias("best")
+    )
+    return buyers.join(targets, "owned").select(
+        "user_id", "category_code", "rules", "best.rule.antecedents_str", "best.rule.consequents_str", "best.confidence", "best.lift"
+    )
+
+
+def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Support, confidence and lift that ``rules`` reach in other ``baskets``, and whether the lift is still 1 or more.
+
+    Measures are NULL where they would divide by 0.  ``holds`` is decided on counts.
+    """
+    total = baskets.count()
+    whole = F.array_sort(F.array_union("antecedents", "consequents"))
+    sides = rules.select(F.explode(F.array("antecedents", "consequents", whole)).alias("side")).distinct()
+    sets = baskets.groupBy(F.col("items").alias("owned")).agg(F.count(F.lit(1)).alias("baskets"))
+    counts = containing(sets, sides, "side").groupBy("side").agg(F.sum("baskets").alias("n"))
+    found = rules.select("antecedents", "consequents", whole.alias("whole"), "support", "confidence", "lift")
+    for name, side in (("later_a", "antecedents"), ("later_c", "consequents"), ("later_ac", "whole")):
+        found = found.join(counts.select(F.col("side").alias(side), F.col("n").alias(name)), side, "left")
+    a, c, both = (F.coalesce(F.col(name), F.lit(0)) for name in ("later_a", "later_c", "later_ac"))
+    support = F.try_divide(both, F.lit(float(total)))
+    confidence = F.try_divide(support, F.try_divide(a, F.lit(float(total))))
+    exact = "decimal(19,0)"
+    holds = (a > 0) & (c > 0) & (both.cast(exact) * F.lit(total).cast(exact) >= a.cast(exact) * c.cast(exact))
+    return found.select(
+        "antecedents",
+        "consequents",
+        "support",
+        "confidence",
+        "lift",
+        support.alias("later_support"),
+        confidence.alias("later_confidence"),
+        F.try_divide(confidence, F.try_divide(c, F.lit(float(total)))).alias("later_lift"),
+        holds.alias("holds"),
+    )

@@ -10,9 +10,12 @@ views of the same path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.config import table_path
 from shoplens.operators import baskets as A
+from shoplens.operators.cleaning import parse_event_time
+from shoplens.plans.events import purchase_records
 from shoplens.sources.sinks import write_table
 from shoplens.sources.tables import read_order_lines, read_shop_events
 
@@ -81,6 +84,25 @@ def mining_summary(spark: SparkSession, data_dir: str, min_support: float = MIN_
     return A.mining_summary(read_shop_events(spark, data_dir), baskets, itemsets, rules, min_support)
 
 
+def coupon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every buyer, the categories that session rules link to earlier purchases and that were not bought yet."""
+    return A.coupon_targets(purchase_records(spark, data_dir), session_rules(spark, data_dir))
+
+
+def rule_holdout_check(spark: SparkSession, data_dir: str, days: int = 7, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Rules mined from all but the last ``days`` dates, with their measures over the baskets of those last days.
+
+    A basket belongs to the date of its earliest event.
+    """
+    events = parse_event_time(read_shop_events(spark, data_dir))
+    dated = A.session_baskets(events, extra=[F.to_date(F.min("event_time")).alias("basket_date")])
+    dated = write_table(dated, table_path(spark, data_dir, "dated_session_baskets"))
+    latest = dated.agg(F.max("basket_date")).first()[0]
+    later = F.coalesce(F.col("basket_date") > F.date_sub(F.lit(latest).cast("date"), days), F.lit(False))
+    _, _, rules = _mine(spark, data_dir, dated.filter(~later), "earlier_session", min_support)
+    return A.check_rules(rules, dated.filter(later))
+
+
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of each order in line order, repeats kept, stored as the order basket table."""
     return write_table(A.order_baskets(read_order_lines(spark, data_dir)), table_path(spark, data_dir, "order_baskets"))

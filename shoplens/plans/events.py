@@ -10,6 +10,8 @@ raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,52 +21,66 @@ from shoplens.operators.cleaning import clean_events, purchase_records as purcha
 from shoplens.operators.profiling import describe_features, null_profile
 from shoplens.operators.sessions import session_features as session_rows
 from shoplens.schemas import SESSION_FEATURES
-from shoplens.sources.sinks import write_table
-from shoplens.sources.tables import read_shop_events
+from shoplens.sources.sinks import build_once, source_version, write_table
+from shoplens.sources.tables import read_shop_events, table_file
 
 PREPARED_COLUMNS = [
     "event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price",
     "user_id", "user_session", "day", "hour", "weekday", "is_weekend", "at_night", "during_the_day",
 ]
+PREPARED_SCHEMA = (
+    "event_time timestamp_ntz, event_type string, product_id long, category_id long, category_code string, brand string, price double, "
+    "user_id long, user_session string, day int, hour int, weekday int, is_weekend boolean, at_night boolean, during_the_day boolean, event_date date"
+)
 
 
-def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned events of the input folder's clickstream (see :func:`shoplens.operators.cleaning.clean_events`)."""
-    return clean_events(read_shop_events(spark, data_dir))
+def events_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever the files of the clickstream do."""
+    return source_version(spark, table_file(data_dir, "shop_events"))
 
 
-def store_prepared_events(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
-    """Replace the prepared event table, partitioned by event date for pruning.
+def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events of the input folder (see :func:`shoplens.operators.cleaning.clean_events`).
 
-    A rebalance on the date lets adaptive execution split large dates and
-    merge small ones, so each date gets a few right-sized files instead of
-    one file per task and date.
+    The clickstream is cleaned once into the prepared event table, which all
+    jobs read; it is replaced when the input files change.  The table is
+    partitioned by event date for pruning.  A rebalance on the date lets
+    adaptive execution split large dates and merge small ones, so each date
+    gets a few right-sized files instead of one file per task and date.
     """
-    stored = write_table(
-        events.withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date"),
-        table_path(spark, data_dir, "prepared_events"),
-        partition_by=["event_date"],
-    )
-    return stored.select(*PREPARED_COLUMNS)
+    path = table_path(spark, data_dir, "prepared_events")
+
+    def build() -> None:
+        events = clean_events(read_shop_events(spark, data_dir)).withColumn("event_date", F.to_date("event_time"))
+        write_table(events.hint("rebalance", "event_date"), path, partition_by=["event_date"])
+
+    build_once(spark, path, events_version(spark, data_dir), build)
+    return spark.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
 
 
 def event_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw clickstream and store the prepared events, purchase records and session features."""
-    prepared = store_prepared_events(spark, data_dir, cleaned_events(spark, data_dir))
-    write_table(purchase_rows(prepared), table_path(spark, data_dir, "purchase_records"))
-    write_table(session_rows(prepared), table_path(spark, data_dir, "session_features"))
-    return prepared
+    purchase_records(spark, data_dir)
+    session_features(spark, data_dir)
+    return cleaned_events(spark, data_dir)
+
+
+def stored_from_events(spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Table ``name``, derived from the cleaned events once for each state of the input."""
+    path = table_path(spark, data_dir, name)
+    events = cleaned_events(spark, data_dir)
+    build_once(spark, path, events_version(spark, data_dir), lambda: write_table(derive(events), path))
+    return spark.read.parquet(path)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per session, stored as the session feature table."""
-    return write_table(session_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "session_features"))
+    return stored_from_events(spark, data_dir, "session_features", session_rows)
 
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned purchases ordered by session, stored as the purchase record table."""
-    stored = write_table(purchase_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "purchase_records"))
-    return stored.orderBy("user_session")
+    return stored_from_events(spark, data_dir, "purchase_records", purchase_rows).orderBy("user_session")
 
 
 def null_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +90,12 @@ def null_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, extremes and exact quartiles of the seven session clustering features."""
-    return describe_features(session_rows(cleaned_events(spark, data_dir)), SESSION_FEATURES)
+    return describe_features(session_features(spark, data_dir), SESSION_FEATURES)
 
 
 def approx_session_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same summary with approximate quartiles, in bounded memory for very large session tables."""
-    return describe_features(session_rows(cleaned_events(spark, data_dir)), SESSION_FEATURES, approximate=True)
+    return describe_features(session_features(spark, data_dir), SESSION_FEATURES, approximate=True)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +237,7 @@ STUDY_KEYS = {
 
 def behavior_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour study: clean once, count once, store every table in one long-form table."""
-    prepared = store_prepared_events(spark, data_dir, cleaned_events(spark, data_dir))
+    prepared = cleaned_events(spark, data_dir)
     parts = [long_form(name, table, STUDY_KEYS[name]) for name, table in behaviour_tables(spark, data_dir, prepared).items()]
     out = parts[0]
     for part in parts[1:]:

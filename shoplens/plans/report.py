@@ -13,9 +13,9 @@ from shoplens.config import table_path
 from shoplens.operators import baskets as A
 from shoplens.operators import behaviour as B
 from shoplens.plans.baskets import session_rules
-from shoplens.plans.events import cleaned_events, store_prepared_events
+from shoplens.plans.events import behavior_analysis, cleaned_events, event_preprocessing
 from shoplens.sources.sinks import write_table
-from shoplens.plans.segments import segment_sessions
+from shoplens.plans.segments import cluster_profiles, kmeans_segments, segment_sessions
 
 COLUMNS = ["section", "metric", "label", "value"]
 
@@ -35,7 +35,7 @@ def _rows(df: DataFrame, section: str, metrics: dict[str, str], label: str | Non
 
 def kpi_summary(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Size, funnel, time extremes, category leaders, band extremes, clusters, itemsets, rules and the strongest rule."""
-    events = store_prepared_events(spark, data_dir, cleaned_events(spark, data_dir))
+    events = cleaned_events(spark, data_dir)
     study = write_table(B.study_counts(events), table_path(spark, data_dir, "behaviour/study_counts"))
     tables = B.study_tables(study, 1)
     funnel = tables["event_funnel"]
@@ -63,3 +63,29 @@ def kpi_summary(spark: SparkSession, data_dir: str, k: int | None = None) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*COLUMNS)
+
+
+def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole clickstream study and list the main tables it stored, with their row counts.
+
+    Events are cleaned once and the segmentation is fitted once; all later
+    stages read the stored tables and model.
+    """
+
+    def path(name: str) -> str:
+        return table_path(spark, data_dir, name)
+
+    events = event_preprocessing(spark, data_dir)
+    behavior_analysis(spark, data_dir)
+    write_table(kpi_summary(spark, data_dir), path("kpi_summary"))
+    cluster_profiles(spark, data_dir)
+    tables = {
+        "event_preprocessing": events,
+        "purchase_records": spark.read.parquet(path("purchase_records")),
+        "session_features": spark.read.parquet(path("session_features")),
+        "kmeans_segments": write_table(kmeans_segments(spark, data_dir), path("kmeans_segments")),
+        "session_baskets": spark.read.parquet(path("session_baskets")),
+        "frequent_itemsets": spark.read.parquet(path("session_itemsets")),
+        "basket_rule_mining": spark.read.parquet(path("session_rules")),
+    }
+    return spark.createDataFrame([(name, table.count()) for name, table in tables.items()], "table_name string, rows long")

@@ -14,7 +14,6 @@ from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +25,11 @@ from shoplens.operators import segments as K
 from shoplens.operators.pca import explained_variance, fit_components, project
 from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, required_sample, silhouettes, sweep_kmeans
 from shoplens.plans.baskets import MIN_SUPPORT, session_baskets
-from shoplens.plans.events import cleaned_events
+from shoplens.plans.events import cleaned_events, events_version, session_features
 from shoplens.plans.orders import order_preprocessing
 from shoplens.operators.sessions import session_feature_aggregates
-from shoplens.operators.sessions import session_features as session_rows
 from shoplens.schemas import CUSTOMER_FEATURES, SESSION_FEATURES
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import build_once, built_version, write_table
 
 SESSION_KEY = "user_session"
 CUSTOMER_KEY = "customer_id"
@@ -58,11 +56,6 @@ class Scaled:
     key: str
 
 
-def stored_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session features of the input, stored and read back for the iterative jobs."""
-    return write_table(session_rows(cleaned_events(spark, data_dir)), table_path(spark, data_dir, "session_features"))
-
-
 def scale(features_df: DataFrame, key: str, features) -> Scaled:
     """Feature matrix, fitted scaler and z-scores of any keyed feature table."""
     matrix = K.feature_matrix(features_df, key, features)
@@ -73,7 +66,7 @@ def scale(features_df: DataFrame, key: str, features) -> Scaled:
 
 def scaled_sessions(spark: SparkSession, data_dir: str) -> Scaled:
     """z-scored session features with the fitted scaler."""
-    return scale(stored_session_features(spark, data_dir), SESSION_KEY, SESSION_FEATURES)
+    return scale(session_features(spark, data_dir), SESSION_KEY, SESSION_FEATURES)
 
 
 def standardized_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +122,7 @@ def mean_silhouettes(vectors: DataFrame, scored: DataFrame, centre_sets: list[np
         values = [None if v is None else v * w.sum() for v in silhouettes(vectors, x, w, centre_sets)]
         totals = values if totals is None else [None if t is None or v is None else t + v for t, v in zip(totals, values)]
         weight += w.sum()
-    return [None if t is None else t / weight for t in totals or [None] * len(centre_sets)], int(weight)
+    return [None if t is None else float(t / weight) for t in totals or [None] * len(centre_sets)], int(weight)
 
 
 def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, error: float | None = None) -> Sweep:
@@ -175,7 +168,7 @@ class Segmentation:
     scaled: Scaled
     model: K.SegmentModel
     assigned: DataFrame
-    sweep: Sweep | None
+    sweep: Sweep | None = None
 
 
 def segment(s: Scaled, k: int | None = None, n_init: int = N_INIT, seed: int = SEED) -> Segmentation:
@@ -194,11 +187,29 @@ def segment(s: Scaled, k: int | None = None, n_init: int = N_INIT, seed: int = S
     return Segmentation(s, model, K.assign(s.z, s.key, s.zcols, fit.centroids), found)
 
 
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    return table_path(spark, data_dir, "models/session_segments")
+
+
 def segment_sessions(spark: SparkSession, data_dir: str, k: int | None = None) -> Segmentation:
-    """Fit the session segmentation and store its model tables."""
-    seg = segment(scaled_sessions(spark, data_dir), k)
-    K.save_model(spark, seg.model, table_path(spark, data_dir, "models/session_segments"))
-    return seg
+    """Session segmentation with ``k`` clusters, by default the sweep's best.
+
+    The model is fitted and stored once for each state of the input and each
+    ``k``; other calls label the sessions with the stored one.
+    """
+    path = model_path(spark, data_dir)
+
+    def fit() -> None:
+        found = segment(scaled_sessions(spark, data_dir), k)
+        if found.sweep is not None:
+            write_table(sweep_table(spark, found.sweep), table_path(spark, data_dir, "session_k_sweep"))
+        K.save_model(spark, found.model, path)
+
+    build_once(spark, path, f"{events_version(spark, data_dir)}, k {k or 'by silhouette'}", fit)
+    model, features = K.load_model(spark, path), session_features(spark, data_dir)
+    z = K.standardize(K.feature_matrix(features, SESSION_KEY, SESSION_FEATURES), SESSION_KEY, model.scaler)
+    zcols = [K.z_name(f) for f in SESSION_FEATURES]
+    return Segmentation(Scaled(features, z, zcols, model.scaler, SESSION_KEY), model, K.assign(z, SESSION_KEY, zcols, model.centroids))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
@@ -236,13 +247,8 @@ def target_cluster(spark: SparkSession, data_dir: str, by: str = "purchase_amoun
 
 def stored_model(spark: SparkSession, data_dir: str) -> K.SegmentModel:
     """The session model that ``kmeans_segments`` stores for this input; trained first only if there is none."""
-    path = table_path(spark, data_dir, "models/session_segments")
-    try:
-        return K.load_model(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return segment_sessions(spark, data_dir).model
+    path = model_path(spark, data_dir)
+    return K.load_model(spark, path) if built_version(spark, path) else segment_sessions(spark, data_dir).model
 
 
 def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
@@ -252,7 +258,7 @@ def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame
     trained first when absent.
     """
     model = stored_model(spark, data_dir)
-    scored = stored_session_features(spark, data_dir) if sessions is None else sessions
+    scored = session_features(spark, data_dir) if sessions is None else sessions
     return K.score(K.feature_matrix(scored, SESSION_KEY, list(model.scaler.features)), SESSION_KEY, model).select(
         SESSION_KEY, F.col("cluster").cast("int"), "distance"
     )
@@ -322,8 +328,6 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_segmentation(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Full session segmentation; stores the sweep, model, profiles and projection, returns one row per cluster."""
     seg = segment_sessions(spark, data_dir, k)
-    if seg.sweep is not None:
-        write_table(sweep_table(spark, seg.sweep), table_path(spark, data_dir, "session_k_sweep"))
     labelled = write_table(labelled_sessions(seg), table_path(spark, data_dir, "session_segments"))
     sizes = K.cluster_sizes(labelled)
     profiles = write_table(K.cluster_profiles(labelled, SESSION_FEATURES), table_path(spark, data_dir, "cluster_profiles"))

@@ -8,9 +8,10 @@ copy instead of recomputing its lineage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +43,43 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    stored = spark.read.format(fmt).load(path)
+    # A partitioned table without rows has no file to read the columns from.
+    stored = spark.read.format(fmt).schema(df.schema).load(path)
     if partition_by:
         # Partition columns come back last; restore the written column order.
         stored = stored.select(*df.columns)
     return stored
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the files at ``path``; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    row = files.agg(F.count(F.lit(1)).alias("files"), digest.alias("digest")).first()
+    return f"{row['files']} files, {row['digest']}"
+
+
+def built_version(spark: SparkSession, path: str) -> str | None:
+    """The version that the tables at ``path`` were completely built for, if any."""
+    try:
+        row = spark.read.schema("version string").parquet(f"{path}-version").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row["version"] if row else None
+
+
+def build_once(spark: SparkSession, path: str, version: str, build: Callable[[], object]) -> None:
+    """Run ``build``, which writes tables to ``path``, unless they were built for the same ``version`` before.
+
+    The version is cleared first and noted last, so tables of an interrupted build are never reused.
+    """
+
+    def note(value: str | None) -> None:
+        spark.createDataFrame([(value,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{path}-version")
+
+    if built_version(spark, path) != version:
+        note(None)
+        build()
+        note(version)

@@ -28,11 +28,11 @@ def test_no_python_evaluation(spark, job):
         assert node not in text
 
 
-def test_session_features_shuffle_twice(spark):
+def test_session_features_shuffle_once(spark):
     df = session_features(E.cleaned_events(spark, data_dir("sf0.01")))
-    # One exchange de-duplicates whole rows, one groups by session; no joins between aggregates.
+    # The prepared table is read, so the only exchange groups by session; no joins between aggregates.
     executed = df._jdf.queryExecution().executedPlan().toString()
-    assert executed.count("Exchange hashpartitioning") == 2
+    assert executed.count("Exchange hashpartitioning") == 1
 
 
 def test_frequent_itemsets_downward_closed(spark):

@@ -123,7 +123,7 @@ def test_kmeans_segments_laws_and_model_reuse(spark):
 def test_cluster_summaries_are_consistent(spark):
     folder = data_dir("sf0.01")
     sizes = S.cluster_sizes(spark, folder, k=3).collect()
-    sessions = S.stored_session_features(spark, folder)
+    sessions = S.session_features(spark, folder)
     n_sessions, n_events = sessions.count(), sessions.agg({"event_count": "sum"}).first()[0]
     assert sum(r.sessions for r in sizes) == n_sessions
     assert sum(r.pct for r in sizes) == pytest.approx(100, abs=0.05)
