@@ -53,6 +53,14 @@ def test_summaries_read_the_stored_model(spark, shop, monkeypatch):
     assert segments.cluster_profiles(spark, folder, k=2).count() == 2
 
 
+def test_sweep_is_stored_with_one_best_k(spark, shop):
+    folder, _ = shop
+    rows = segments.choose_k(spark, folder, ks=(2, 3), n_init=2).collect()
+    assert [r.k for r in sorted(rows)] == [2, 3]
+    best = max(rows, key=lambda r: r.silhouette)
+    assert [r.k for r in rows if r.best] == [best.k]
+
+
 def baskets_of(rows):
     held, day = {}, {}
     for time, _, _, _, category, _, _, _, session in rows:
