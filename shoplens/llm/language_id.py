@@ -178,10 +178,11 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = TEXTS_P
 
     ``labelled`` has text and lang; rows in which either is null are ignored.  Texts are chosen by a
     hash of their content, so the choice does not depend on how the table is stored.  A text with
-    many copies counts once, so copies cannot swell what reaches the driver.
+    many copies counts once, so copies neither swell what reaches the driver nor crowd out other texts.
     """
     labelled = labelled.select("text", "lang").dropna()
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    hashes = labelled.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     if not counts:
         return fit_models([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])

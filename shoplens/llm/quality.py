@@ -107,15 +107,18 @@ def fit_quality(texts: Sequence[str | None], labels: Sequence[int], epochs: int
 
 
 def train_quality_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit a model on about ``documents`` rows of ``labelled`` (text, quality 0 or 1), or on all if there are fewer.
+    """Fit a model on about ``documents`` texts of ``labelled`` (text, quality 0 or 1), or on all if there are fewer.
 
-    Rows without a label are ignored; a null text counts as empty.  Rows are chosen by a hash of their
+    Rows without a label are ignored; a null text counts as empty.  Texts are chosen by a hash of their
     content, and copies with the same label count once.  Without labelled rows every score is 0.5.
+    A column text_hash with the texts' xxhash64 is used for counting if there is one.
     """
-    labelled = labelled.select("text", F.col("quality").cast("int").alias("quality")).filter("quality in (0, 1)")
-    share = min(1.0, documents / max(1, labelled.count()))
+    if "text_hash" not in labelled.columns:
+        labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
+    labelled = labelled.withColumn("quality", F.col("quality").cast("int")).filter("quality in (0, 1)")
+    share = min(1.0, documents / max(1, labelled.select("text_hash", "quality").distinct().count()))
     chosen = labelled.filter(hashed_share("text") < share)
-    sample = chosen.distinct().toPandas().sort_values(["text", "quality"])
+    sample = chosen.select("text", "quality").distinct().toPandas().sort_values(["text", "quality"])
     return fit_quality(sample["text"].tolist(), sample["quality"].tolist())
 
 

@@ -101,8 +101,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality labels, without the fifth kept for testing."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter(~held_out(5, 0)), "doc_id")
+    """Texts with their quality labels, without the fifth kept for testing.
+
+    Texts are hashed before the join, so that counting distinct ones does not move the texts.
+    """
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(labels.select("doc_id", "quality").filter(~held_out(5, 0)), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

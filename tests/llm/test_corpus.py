@@ -127,6 +127,17 @@ def test_training_reads_copies_once(spark, monkeypatch):
     assert len(read["quality"]) == len(read["languages"]) == 21
 
 
+def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
+    rows = [("the same text", "en", 1)] * 6000 + [(f"text number {i}", "en", i % 2) for i in range(700)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, quality int")
+    read = {}
+    monkeypatch.setattr(quality, "fit_quality", lambda texts, labels: read.update(quality=texts))
+    monkeypatch.setattr(language_id, "fit_models", lambda texts, languages: read.update(languages=texts))
+    quality.train_quality_model(labelled, 600)
+    language_id.train_language_models(labelled, 600)
+    assert 540 < len(read["quality"]) < 660 and 540 < len(read["languages"]) < 660
+
+
 def test_secrets(spark, documents):
     # Made-up credentials.
     loose = "Xk29fLmQ8vTz41bNcRw7YpUe"
