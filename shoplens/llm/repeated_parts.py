@@ -1,4 +1,4 @@
-"""Removing marked parts (sentences or lines) from texts."""
+"""Measuring parts of texts (sentences or lines) and removing marked ones."""
 
 from __future__ import annotations
 
@@ -9,6 +9,28 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import free_name
 
+# Words from which a repeated passage counts, however few lines or sentences it has.
+LONG_PASSAGE = 50
+# Scripts without spaces between words: Chinese characters and kana, and the alphabets from Thai to Khmer.
+IDEOGRAPHS = r"\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+WIDE_MARKS = r"\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20"
+# Without spaces, two ideographs or five letters count as a word, about their usual length.
+WORD = rf"[^\s{IDEOGRAPHS}{UNSPACED}{WIDE_MARKS}]++|[{IDEOGRAPHS}]{{1,2}}+|[{UNSPACED}]{{1,5}}+"
+
+
+LONG = rf"\A(?>(?:[\s{WIDE_MARKS}]*+(?:{WORD})){{{LONG_PASSAGE}}})"
+
+
+def is_long_passage(text: Column) -> Column:
+    """Whether ``text`` has at least ``LONG_PASSAGE`` words.
+
+    Words are only looked for where white space and characters of several bytes, which could
+    part words without it, are many enough.
+    """
+    gaps = F.octet_length(text) - F.length(F.translate(text, " \t\n\x0b\f\r", ""))
+    return F.when(gaps >= LONG_PASSAGE - 1, text.rlike(LONG)).otherwise(False)
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it inside array functions."""

@@ -115,6 +115,14 @@ def test_repeated_lines(spark, documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_long_lines_that_repeat_alone(spark, documents):
+    # Made-up paragraphs of 50 and 49 words, and one without spaces.
+    long, short, unspaced = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49)), "天地玄黄宇宙洪荒" * 13
+    docs = documents([(i, f"a{i}\n{long}\nb{i}\n{short}\nc{i}\n{unspaced}\nd{i}") for i in range(3)]).coalesce(1)
+    got = texts_of(drop_repeated_lines(docs), "removed_lines")
+    assert got == {0: (f"a0\n{long}\nb0\n{short}\nc0\n{unspaced}\nd0", 0)} | {i: (f"a{i}\nb{i}\n{short}\nc{i}\nd{i}", 2) for i in (1, 2)}
+
+
 def test_repeated_runs_cover_what_a_direct_search_finds(spark):
     rng = random.Random(3)
     docs = [[rng.choice("abc") for _ in range(rng.randint(0, 12))] for _ in range(25)]
