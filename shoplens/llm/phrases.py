@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoplens.llm.characters import MULTIPLIER, text_blocks
+from shoplens.llm.repeated_parts import bound
 
 HASHES = 64
 # Phrases after which a very long text goes on with an empty dictionary, which bounds the memory of its parse.
@@ -89,6 +90,8 @@ def likeness(a: Column | str, b: Column | str, hashes: int = HASHES) -> Column:
 
     Both fingerprints must keep ``hashes`` numbers.  The estimate is exact while the texts together have no more phrases.
     """
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, hashes)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return F.when(F.size(union) == 0, 1.0).otherwise(shared / F.size(union))
+    def share(union: Column) -> Column:
+        shared = F.filter(F.array_intersect(a, b), lambda h: h <= F.element_at(union, -1))
+        return F.when(F.size(union) == 0, 1.0).otherwise(F.size(shared) / F.size(union))
+
+    return bound(F.slice(F.sort_array(F.array_union(a, b)), 1, hashes), share)
