@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.exprs import finite_or_zero, percent
+from shoplens.sources.sinks import current_folder, write_version
 
 
 @dataclass(frozen=True)
@@ -179,16 +180,21 @@ def centroid_table(spark: SparkSession, centroids: Sequence[Sequence[float]]) ->
     return spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)], CENTROID_SCHEMA)
 
 
-def save_model(spark: SparkSession, model: SegmentModel, path: str) -> None:
-    """Store scaler statistics with the feature order, and the centroids, as two Parquet tables."""
-    scaler_table(spark, model.scaler).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-    centroid_table(spark, model.centroids).coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
+def save_model(spark: SparkSession, model: SegmentModel, path: str, version: str = "") -> None:
+    """Store scaler statistics with the feature order, and the centroids, as two Parquet tables that are replaced together."""
+
+    def write(folder: str) -> None:
+        scaler_table(spark, model.scaler).coalesce(1).write.parquet(f"{folder}/scaler")
+        centroid_table(spark, model.centroids).coalesce(1).write.parquet(f"{folder}/centroids")
+
+    write_version(spark, path, write, version)
 
 
 def load_model(spark: SparkSession, path: str) -> SegmentModel:
-    """Read a stored model; its tables hold one row per feature and per centroid."""
-    scaler_rows = sorted(spark.read.parquet(f"{path}/scaler").collect(), key=lambda r: r.position)
-    centroid_rows = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r.cluster)
+    """Read the current model; its tables hold one row per feature and per centroid."""
+    folder = current_folder(spark, path)
+    scaler_rows = sorted(spark.read.schema(SCALER_SCHEMA).parquet(f"{folder}/scaler").collect(), key=lambda r: r.position)
+    centroid_rows = sorted(spark.read.schema(CENTROID_SCHEMA).parquet(f"{folder}/centroids").collect(), key=lambda r: r.cluster)
     scaler = Scaler(
         tuple(r.feature for r in scaler_rows), tuple(r.mean for r in scaler_rows), tuple(r.std for r in scaler_rows)
     )

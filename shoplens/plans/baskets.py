@@ -1,64 +1,77 @@
 """Jobs that mine category association rules from session and order baskets.
 
 ``basket_rule_mining`` is the full path: baskets from the raw clickstream,
-frequent itemsets, rules with all twelve measures.  It stores each stage and
-continues from the stored copy, so FP-Growth and the rule joins read a
-compact table instead of re-running the basket shuffle.  The other jobs are
-views of the same path.
+frequent itemsets, rules with all twelve measures.  Each stage is stored once for
+each state of the input, so the other jobs read baskets, itemsets and rules instead of mining again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import table_path
 from shoplens.operators import baskets as A
 from shoplens.operators.cleaning import parse_event_time
-from shoplens.plans.events import purchase_records
-from shoplens.sources.sinks import write_table
-from shoplens.sources.tables import read_order_lines, read_shop_events
+from shoplens.plans.events import events_version, purchase_records
+from shoplens.sources.sinks import build_once, source_version
+from shoplens.sources.tables import read_order_lines, read_shop_events, table_file
 
 MIN_SUPPORT = 0.01
 
 
-def _stored_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(A.session_baskets(read_shop_events(spark, data_dir)), table_path(spark, data_dir, "session_baskets"))
+def session_baskets(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Distinct categories per session with two or more, stored as the basket table once for each state of the input."""
+    path = table_path(spark, data_dir, "session_baskets")
+    return build_once(spark, path, version or events_version(spark, data_dir), lambda: A.session_baskets(read_shop_events(spark, data_dir)))
+
+
+@dataclass
+class Mined:
+    """Number of baskets, and the stored itemsets and rules (with their counts) mined from them."""
+
+    baskets: int
+    itemsets: DataFrame
+    rules: DataFrame
 
 
-def _mine(spark: SparkSession, data_dir: str, baskets: DataFrame, prefix: str, min_support: float):
-    """Itemsets and rules (with counts) of stored baskets, both stored."""
-    n = baskets.count()
-    itemsets = write_table(A.frequent_itemsets(baskets, min_support, n_baskets=n), table_path(spark, data_dir, f"{prefix}_itemsets"))
-    rules = write_table(A.by_strength(A.rules_with_counts(itemsets, n)), table_path(spark, data_dir, f"{prefix}_rules"))
-    return n, itemsets, rules
+def mine(spark: SparkSession, data_dir: str, baskets: DataFrame, prefix: str, min_support: float, version: str) -> Mined:
+    """Mine stored ``baskets`` once for each ``version`` of them and each support; later calls read the stored tables."""
+    n, version = baskets.count(), f"{version}, support {min_support}"
 
+    def table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return build_once(spark, table_path(spark, data_dir, f"{prefix}_{name}"), version, build)
 
-def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct categories per session with two or more, stored as the basket table."""
-    return _stored_session_baskets(spark, data_dir)
+    itemsets = table("itemsets", lambda: A.frequent_itemsets(baskets, min_support, n_baskets=n))
+    return Mined(n, itemsets, table("rules", lambda: A.by_strength(A.rules_with_counts(itemsets, n))))
+
+
+def mined_sessions(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> Mined:
+    """Itemsets and rules of the session baskets."""
+    version = events_version(spark, data_dir)
+    return mine(spark, data_dir, session_baskets(spark, data_dir, version), "session", min_support, version)
 
 
 def basket_item_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form basket x item incidence with each item's position in the sorted vocabulary."""
-    return A.basket_item_incidence(A.session_baskets(read_shop_events(spark, data_dir)))
+    return A.basket_item_incidence(session_baskets(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every category set in at least ``min_support`` of the session baskets, stored."""
-    baskets = _stored_session_baskets(spark, data_dir)
-    stored = write_table(A.frequent_itemsets(baskets, min_support), table_path(spark, data_dir, "session_itemsets"))
-    return A.by_support(stored)
+    return A.by_support(mined_sessions(spark, data_dir, min_support).itemsets)
 
 
 def session_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Stored session rules with their counts, highest lift first."""
-    _, _, rules = _mine(spark, data_dir, _stored_session_baskets(spark, data_dir), "session", min_support)
-    return rules
+    """Stored session rules with their counts."""
+    return mined_sessions(spark, data_dir, min_support).rules
 
 
 def basket_rule_mining(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Baskets, itemsets and rules of the clickstream, all stored; returns the rule table."""
+    """Baskets, itemsets and rules of the clickstream, all stored; returns the rule table, highest lift first."""
     return A.by_strength(session_rules(spark, data_dir, min_support)).select(*A.RULE_COLUMNS)
 
 
@@ -79,9 +92,8 @@ def rule_graph(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def mining_summary(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Counts along the mining path: raw and categorised rows, baskets, items, itemsets, rules."""
-    baskets = _stored_session_baskets(spark, data_dir)
-    _, itemsets, rules = _mine(spark, data_dir, baskets, "session", min_support)
-    return A.mining_summary(read_shop_events(spark, data_dir), baskets, itemsets, rules, min_support)
+    mined = mined_sessions(spark, data_dir, min_support)
+    return A.mining_summary(read_shop_events(spark, data_dir), session_baskets(spark, data_dir), mined.itemsets, mined.rules, min_support)
 
 
 def coupon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,27 +106,31 @@ def rule_holdout_check(spark: SparkSession, data_dir: str, days: int = 7, min_su
 
     A basket belongs to the date of its earliest event.
     """
-    events = parse_event_time(read_shop_events(spark, data_dir))
-    dated = A.session_baskets(events, extra=[F.to_date(F.min("event_time")).alias("basket_date")])
-    dated = write_table(dated, table_path(spark, data_dir, "dated_session_baskets"))
+    version = events_version(spark, data_dir)
+
+    def build() -> DataFrame:
+        events = parse_event_time(read_shop_events(spark, data_dir))
+        return A.session_baskets(events, extra=[F.to_date(F.min("event_time")).alias("basket_date")])
+
+    dated = build_once(spark, table_path(spark, data_dir, "dated_session_baskets"), version, build)
     latest = dated.agg(F.max("basket_date")).first()[0]
     later = F.coalesce(F.col("basket_date") > F.date_sub(F.lit(latest).cast("date"), days), F.lit(False))
-    _, _, rules = _mine(spark, data_dir, dated.filter(~later), "earlier_session", min_support)
-    return A.check_rules(rules, dated.filter(later))
+    mined = mine(spark, data_dir, dated.filter(~later), "earlier_session", min_support, f"{version}, without {days} days")
+    return A.check_rules(mined.rules, dated.filter(later))
 
 
-def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_baskets(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Categories of each order in line order, repeats kept, stored as the order basket table."""
-    return write_table(A.order_baskets(read_order_lines(spark, data_dir)), table_path(spark, data_dir, "order_baskets"))
+    version = version or source_version(spark, table_file(data_dir, "order_lines"))
+    return build_once(spark, table_path(spark, data_dir, "order_baskets"), version, lambda: A.order_baskets(read_order_lines(spark, data_dir)))
 
 
 def order_basket_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Rules between categories bought in the same order (distinct categories, two or more)."""
-    baskets = write_table(
-        A.distinct_baskets(A.order_baskets(read_order_lines(spark, data_dir))), table_path(spark, data_dir, "order_distinct_baskets")
-    )
-    _, _, rules = _mine(spark, data_dir, baskets, "order", min_support)
-    return A.by_strength(rules).select(*A.RULE_COLUMNS)
+    version = source_version(spark, table_file(data_dir, "order_lines"))
+    build = lambda: A.distinct_baskets(order_baskets(spark, data_dir, version))
+    baskets = build_once(spark, table_path(spark, data_dir, "order_distinct_baskets"), version, build)
+    return A.by_strength(mine(spark, data_dir, baskets, "order", min_support, version).rules).select(*A.RULE_COLUMNS)
 
 
 SESSION_BASKETS_SQL = """

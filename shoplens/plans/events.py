@@ -39,48 +39,47 @@ def events_version(spark: SparkSession, data_dir: str) -> str:
     return source_version(spark, table_file(data_dir, "shop_events"))
 
 
-def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_events(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Cleaned events of the input folder (see :func:`shoplens.operators.cleaning.clean_events`).
 
     The clickstream is cleaned once into the prepared event table, which all
-    jobs read; it is replaced when the input files change.  The table is
+    jobs read; it is built anew when the input files change.  The table is
     partitioned by event date for pruning.  A rebalance on the date lets
     adaptive execution split large dates and merge small ones, so each date
     gets a few right-sized files instead of one file per task and date.
+    ``version`` spares looking at the input files again where the caller knows it.
     """
-    path = table_path(spark, data_dir, "prepared_events")
 
-    def build() -> None:
-        events = clean_events(read_shop_events(spark, data_dir)).withColumn("event_date", F.to_date("event_time"))
-        write_table(events.hint("rebalance", "event_date"), path, partition_by=["event_date"])
+    def build() -> DataFrame:
+        return clean_events(read_shop_events(spark, data_dir)).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date")
 
-    build_once(spark, path, events_version(spark, data_dir), build)
-    return spark.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
+    version = version or events_version(spark, data_dir)
+    table = build_once(spark, table_path(spark, data_dir, "prepared_events"), version, build, PREPARED_SCHEMA, ["event_date"])
+    return table.select(*PREPARED_COLUMNS)
 
 
 def event_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw clickstream and store the prepared events, purchase records and session features."""
-    purchase_records(spark, data_dir)
-    session_features(spark, data_dir)
-    return cleaned_events(spark, data_dir)
+    version = events_version(spark, data_dir)
+    purchase_records(spark, data_dir, version)
+    session_features(spark, data_dir, version)
+    return cleaned_events(spark, data_dir, version)
 
 
-def stored_from_events(spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def stored_from_events(spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame], version: str | None) -> DataFrame:
     """Table ``name``, derived from the cleaned events once for each state of the input."""
-    path = table_path(spark, data_dir, name)
-    events = cleaned_events(spark, data_dir)
-    build_once(spark, path, events_version(spark, data_dir), lambda: write_table(derive(events), path))
-    return spark.read.parquet(path)
+    version = version or events_version(spark, data_dir)
+    return build_once(spark, table_path(spark, data_dir, name), version, lambda: derive(cleaned_events(spark, data_dir, version)))
 
 
-def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_features(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """One feature row per session, stored as the session feature table."""
-    return stored_from_events(spark, data_dir, "session_features", session_rows)
+    return stored_from_events(spark, data_dir, "session_features", session_rows, version)
 
 
-def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_records(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Cleaned purchases ordered by session, stored as the purchase record table."""
-    return stored_from_events(spark, data_dir, "purchase_records", purchase_rows).orderBy("user_session")
+    return stored_from_events(spark, data_dir, "purchase_records", purchase_rows, version).orderBy("user_session")
 
 
 def null_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplens.operators import baskets as A
 from shoplens.operators import behaviour as B
 from shoplens.plans.baskets import session_rules
 from shoplens.plans.events import behavior_analysis, cleaned_events, event_preprocessing
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import stored_table, write_table
 from shoplens.plans.segments import cluster_profiles, kmeans_segments, segment_sessions
 
 COLUMNS = ["section", "metric", "label", "value"]
@@ -81,11 +81,11 @@ def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster_profiles(spark, data_dir)
     tables = {
         "event_preprocessing": events,
-        "purchase_records": spark.read.parquet(path("purchase_records")),
-        "session_features": spark.read.parquet(path("session_features")),
+        "purchase_records": stored_table(spark, path("purchase_records")),
+        "session_features": stored_table(spark, path("session_features")),
         "kmeans_segments": write_table(kmeans_segments(spark, data_dir), path("kmeans_segments")),
-        "session_baskets": spark.read.parquet(path("session_baskets")),
-        "frequent_itemsets": spark.read.parquet(path("session_itemsets")),
-        "basket_rule_mining": spark.read.parquet(path("session_rules")),
+        "session_baskets": stored_table(spark, path("session_baskets")),
+        "frequent_itemsets": stored_table(spark, path("session_itemsets")),
+        "basket_rule_mining": stored_table(spark, path("session_rules")),
     }
     return spark.createDataFrame([(name, table.count()) for name, table in tables.items()], "table_name string, rows long")

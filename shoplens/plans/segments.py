@@ -8,28 +8,27 @@ the chosen model, stored as Parquet model tables -> labels and summaries.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.config import table_path
 from shoplens.functions.exprs import hashed_share
 from shoplens.operators import baskets as A
 from shoplens.operators import segments as K
 from shoplens.operators.pca import explained_variance, fit_components, project
-from shoplens.operators.kmeans import ERROR, SCORED_BLOCK, SilhouetteResult, required_sample, silhouettes, sweep_kmeans
+from shoplens.operators.kmeans import ERROR, ModelFit, Progress, Run, required_sample, silhouettes, sweep_kmeans
 from shoplens.plans.baskets import MIN_SUPPORT, session_baskets
 from shoplens.plans.events import cleaned_events, events_version, session_features
-from shoplens.plans.orders import order_preprocessing
+from shoplens.plans.orders import order_preprocessing, orders_version
 from shoplens.operators.sessions import session_feature_aggregates
 from shoplens.schemas import CUSTOMER_FEATURES, SESSION_FEATURES
-from shoplens.sources.sinks import build_once, built_version, write_table
+from shoplens.sources.sinks import build_once, current_folder, stored_table, write_table
 
 SESSION_KEY = "user_session"
 CUSTOMER_KEY = "customer_id"
@@ -37,14 +36,9 @@ K_RANGE = tuple(range(2, 11))
 N_INIT = 10
 SEED = 42
 
-SWEEP_SCHEMA = T.StructType(
-    [
-        T.StructField("k", T.IntegerType()),
-        T.StructField("inertia", T.DoubleType()),
-        T.StructField("silhouette", T.DoubleType()),
-        T.StructField("best", T.BooleanType()),
-    ]
-)
+# The sweep keeps the model of every k, with the scaler statistics that its centroids belong to.
+SWEEP_SCHEMA = "k int, inertia double, silhouette double, best boolean, centroids array<array<double>>, means array<double>, stds array<double>"
+RUN_SCHEMA = "k int, centres array<array<double>>, inertia double, moving boolean, chosen boolean"
 
 
 @dataclass
@@ -72,14 +66,16 @@ def scaled_sessions(spark: SparkSession, data_dir: str) -> Scaled:
 def standardized_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scored clustering features per session; the scaler statistics are stored with the feature order."""
     s = scaled_sessions(spark, data_dir)
-    K.scaler_table(spark, s.scaler).coalesce(1).write.mode("overwrite").parquet(table_path(spark, data_dir, "models/session_scaler"))
+    write_table(K.scaler_table(spark, s.scaler).coalesce(1), table_path(spark, data_dir, "models/session_scaler"))
     return s.z
 
 
 @dataclass
 class Sweep:
-    fits: dict
-    scores: dict
+    """Fitted model and mean silhouette of every k; the best k has the highest silhouette, the smallest such k if several do."""
+
+    fits: dict[int, ModelFit]
+    scores: dict[int, float | None]
     best_k: int
 
 
@@ -108,59 +104,85 @@ def sampled_vectors(s: Scaled, error: float, seed: int) -> tuple[DataFrame, bool
     return sample.groupBy(*s.zcols).agg(F.count(F.lit(1)).cast("double").alias("w")).select(F.array(*s.zcols).alias("v"), "w"), rate >= 1.0
 
 
-def mean_silhouettes(vectors: DataFrame, scored: DataFrame, centre_sets: list[np.ndarray]) -> tuple[list[float | None], int]:
-    """Mean silhouette of the scored rows for each centre set, and their number.
-
-    Scored vectors pass through the driver in blocks of bounded size; each
-    block is compared with all vectors in one distributed pass.  The work grows
-    with scored times all distinct vectors.
-    """
-    totals, weight = None, 0.0
-    rows = scored.toLocalIterator()
-    while block := list(islice(rows, SCORED_BLOCK)):
-        x, w = np.array([r.v for r in block], dtype=np.float64), np.array([r.w for r in block], dtype=np.float64)
-        values = [None if v is None else v * w.sum() for v in silhouettes(vectors, x, w, centre_sets)]
-        totals = values if totals is None else [None if t is None or v is None else t + v for t, v in zip(totals, values)]
-        weight += w.sum()
-    return [None if t is None else float(t / weight) for t in totals or [None] * len(centre_sets)], int(weight)
-
-
-def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, error: float | None = None) -> Sweep:
-    """Fit K-Means for each k and score it by Euclidean silhouette; the best k has the highest score.
+def sweep(s: Scaled, ks=K_RANGE, n_init: int = N_INIT, seed: int = SEED, error: float | None = None, progress: Progress | None = None) -> Sweep:
+    """Fit K-Means for each k and score it by Euclidean silhouette.
 
     Every row is scored unless ``error`` asks for a sample that estimates the
     score to within that much, for tables where all pairs cost too much.
     """
-    vectors = weighted_z(s)
+    vectors, dim = weighted_z(s), len(s.zcols)
     try:
-        fits = sweep_kmeans(vectors, len(s.zcols), list(ks), n_init=n_init, seed=seed)
-        scored, exact = (vectors, True) if error is None else sampled_vectors(s, error, seed)
-        ordered = sorted(fits)
-        values, count = mean_silhouettes(vectors, scored, [np.array(fits[k].centroids) for k in ordered]) if fits else ([], 0)
+        fits = sweep_kmeans(vectors, dim, list(ks), n_init, seed, progress)
+        scored = vectors if error is None else sampled_vectors(s, error, seed)[0]
+        values = silhouettes(vectors, scored, dim, [np.array(fit.centroids) for fit in fits.values()]) if fits else []
     finally:
         vectors.unpersist()
-    scores = {k: SilhouetteResult(len(fits[k].centroids), v, count, exact) for k, v in zip(ordered, values)}
-    rated = [(k, r.silhouette) for k, r in scores.items() if r.silhouette is not None]
-    best_k = max(rated, key=lambda kv: (kv[1], -kv[0]))[0] if rated else min(ks)
-    return Sweep(fits, scores, best_k)
+    scores = dict(zip(fits, values))
+    rated = [k for k in scores if scores[k] is not None]
+    return Sweep(fits, scores, max(rated, key=lambda k: (scores[k], -k)) if rated else min(ks))
 
 
-def sweep_table(spark: SparkSession, result: Sweep) -> DataFrame:
-    """The sweep as (k, inertia, silhouette, best) rows."""
+def sweep_table(spark: SparkSession, found: Sweep, scaler: K.Scaler) -> DataFrame:
+    """One row per k, with the model's centroids."""
     rows = [
-        (int(k), result.fits[k].inertia, result.scores[k].silhouette, k == result.best_k)
-        for k in sorted(result.fits)
+        (k, fit.inertia, found.scores[k], k == found.best_k, [list(c) for c in fit.centroids], list(scaler.means), list(scaler.stds))
+        for k, fit in sorted(found.fits.items())
     ]
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
+@dataclass(frozen=True)
+class Subject:
+    """What is segmented: a table of features per key, and the input it is built from."""
+
+    name: str
+    key: str
+    features: Sequence[str]
+    table: Callable[[SparkSession, str, str | None], DataFrame]
+    version: Callable[[SparkSession, str], str]
+
+
+SESSIONS = Subject("session", SESSION_KEY, SESSION_FEATURES, session_features, events_version)
+CUSTOMERS = Subject("customer", CUSTOMER_KEY, CUSTOMER_FEATURES, order_preprocessing, orders_version)
+
+
+def stored_progress(spark: SparkSession, path: str, version: str) -> Progress:
+    """Keeps the centres of an unfinished sweep in a table, from which the next attempt at the same ``version`` goes on."""
+
+    def load() -> list[Run] | None:
+        if current_folder(spark, path, version) is None:
+            return None
+        return [Run(r["k"], np.array(r["centres"]), r["inertia"], r["moving"], r["chosen"]) for r in stored_table(spark, path, RUN_SCHEMA).collect()]
+
+    def save(runs: list[Run]) -> None:
+        rows = [(run.k, run.centres.tolist(), run.inertia, run.moving, run.chosen) for run in runs]
+        write_table(spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1), path, version=version)
+
+    return Progress(load, save)
+
+
+def stored_sweep(
+    spark: SparkSession, data_dir: str, subject: Subject, version: str, ks=K_RANGE, n_init: int = N_INIT, error: float | None = None, fit: bool = True
+) -> DataFrame | None:
+    """The sweep over a subject, fitted once for each state of the input; without ``fit``, None if there is none yet."""
+    path = table_path(spark, data_dir, f"{subject.name}_k_sweep")
+    settings = f"{version}, k {tuple(ks)}, {n_init} restarts, error {error}"
+    if not fit and current_folder(spark, path, settings) is None:
+        return None
+
+    def build() -> DataFrame:
+        s = scale(subject.table(spark, data_dir, version), subject.key, subject.features)
+        return sweep_table(spark, sweep(s, ks, n_init, error=error, progress=stored_progress(spark, f"{path}_progress", settings)), s.scaler)
+
+    return build_once(spark, path, settings, build, SWEEP_SCHEMA)
+
+
 def choose_k(spark: SparkSession, data_dir: str, ks=K_RANGE, n_init: int = N_INIT, error: float | None = None) -> DataFrame:
-    """(k, inertia, silhouette, best) for each k of the sweep, stored.
+    """(k, inertia, silhouette, best) for each k of the sweep, stored together with the models.
 
     The silhouette is the mean over all sessions, or an estimate to within ``error`` if that is given.
     """
-    result = sweep(scaled_sessions(spark, data_dir), ks, n_init, error=error)
-    return write_table(sweep_table(spark, result), table_path(spark, data_dir, "session_k_sweep"))
+    return stored_sweep(spark, data_dir, SESSIONS, events_version(spark, data_dir), ks, n_init, error).select("k", "inertia", "silhouette", "best")
 
 
 @dataclass
@@ -168,48 +190,49 @@ class Segmentation:
     scaled: Scaled
     model: K.SegmentModel
     assigned: DataFrame
-    sweep: Sweep | None = None
 
 
-def segment(s: Scaled, k: int | None = None, n_init: int = N_INIT, seed: int = SEED) -> Segmentation:
-    """Fit the segmentation: the sweep's best k unless ``k`` is given."""
-    if k is None:
-        found = sweep(s, K_RANGE, n_init, seed)
-        fit = found.fits[found.best_k]
-    else:
-        found = None
-        vectors = weighted_z(s)
-        try:
-            fit = sweep_kmeans(vectors, len(s.zcols), [k], n_init=n_init, seed=seed)[k]
-        finally:
-            vectors.unpersist()
-    model = K.SegmentModel(s.scaler, fit.centroids)
-    return Segmentation(s, model, K.assign(s.z, s.key, s.zcols, fit.centroids), found)
+def segment(s: Scaled, k: int, n_init: int = N_INIT, seed: int = SEED) -> Segmentation:
+    """Fit the segmentation with ``k`` clusters."""
+    vectors = weighted_z(s)
+    try:
+        fits = sweep_kmeans(vectors, len(s.zcols), [k], n_init, seed)
+    finally:
+        vectors.unpersist()
+    model = K.SegmentModel(s.scaler, fits[k].centroids if fits else ())
+    return Segmentation(s, model, K.assign(s.z, s.key, s.zcols, model.centroids))
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    return table_path(spark, data_dir, "models/session_segments")
+def model_path(spark: SparkSession, data_dir: str, subject: Subject = SESSIONS) -> str:
+    return table_path(spark, data_dir, f"models/{subject.name}_segments")
 
 
-def segment_sessions(spark: SparkSession, data_dir: str, k: int | None = None) -> Segmentation:
-    """Session segmentation with ``k`` clusters, by default the sweep's best.
+def segmented(spark: SparkSession, data_dir: str, subject: Subject, k: int | None = None) -> Segmentation:
+    """Segmentation with ``k`` clusters, by default the sweep's best.
 
-    The model is fitted and stored once for each state of the input and each
-    ``k``; other calls label the sessions with the stored one.
+    The model is stored as the current one of the subject.  It comes from the stored sweep where that has it, and is
+    fitted only otherwise, once for each state of the input and each ``k``.
     """
-    path = model_path(spark, data_dir)
+    path, version = model_path(spark, data_dir, subject), subject.version(spark, data_dir)
+    table, settings = subject.table(spark, data_dir, version), f"{version}, k {k or 'by silhouette'}"
+    if current_folder(spark, path, settings) is None:
+        swept = stored_sweep(spark, data_dir, subject, version, fit=k is None)
+        rows = swept.filter("best" if k is None else F.col("k") == k).collect() if swept is not None else []
+        if rows:
+            scaler = K.Scaler(tuple(subject.features), tuple(rows[0]["means"]), tuple(rows[0]["stds"]))
+            model = K.SegmentModel(scaler, tuple(map(tuple, rows[0]["centroids"])))
+        else:
+            model = segment(scale(table, subject.key, subject.features), k or min(K_RANGE)).model
+        K.save_model(spark, model, path, settings)
+    model = K.load_model(spark, path)
+    z = K.standardize(K.feature_matrix(table, subject.key, subject.features), subject.key, model.scaler)
+    zcols = [K.z_name(f) for f in subject.features]
+    return Segmentation(Scaled(table, z, zcols, model.scaler, subject.key), model, K.assign(z, subject.key, zcols, model.centroids))
 
-    def fit() -> None:
-        found = segment(scaled_sessions(spark, data_dir), k)
-        if found.sweep is not None:
-            write_table(sweep_table(spark, found.sweep), table_path(spark, data_dir, "session_k_sweep"))
-        K.save_model(spark, found.model, path)
 
-    build_once(spark, path, f"{events_version(spark, data_dir)}, k {k or 'by silhouette'}", fit)
-    model, features = K.load_model(spark, path), session_features(spark, data_dir)
-    z = K.standardize(K.feature_matrix(features, SESSION_KEY, SESSION_FEATURES), SESSION_KEY, model.scaler)
-    zcols = [K.z_name(f) for f in SESSION_FEATURES]
-    return Segmentation(Scaled(features, z, zcols, model.scaler, SESSION_KEY), model, K.assign(z, SESSION_KEY, zcols, model.centroids))
+def segment_sessions(spark: SparkSession, data_dir: str, k: int | None = None) -> Segmentation:
+    """Session segmentation with ``k`` clusters, by default the sweep's best."""
+    return segmented(spark, data_dir, SESSIONS, k)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
@@ -223,7 +246,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str, k: int | None = None) -> D
 
 
 def labelled_sessions(seg: Segmentation) -> DataFrame:
-    """Session feature rows with their cluster, labelled in place by the fitted model."""
+    """Feature rows with their cluster, labelled in place by the fitted model."""
     return K.add_labels(seg.scaled.features_df, seg.model)
 
 
@@ -248,7 +271,7 @@ def target_cluster(spark: SparkSession, data_dir: str, by: str = "purchase_amoun
 def stored_model(spark: SparkSession, data_dir: str) -> K.SegmentModel:
     """The session model that ``kmeans_segments`` stores for this input; trained first only if there is none."""
     path = model_path(spark, data_dir)
-    return K.load_model(spark, path) if built_version(spark, path) else segment_sessions(spark, data_dir).model
+    return K.load_model(spark, path) if current_folder(spark, path) else segment_sessions(spark, data_dir).model
 
 
 def assign_new_sessions(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
@@ -305,7 +328,8 @@ def approx_silhouette(spark: SparkSession, data_dir: str, k: int | None = None,
     vectors = weighted_z(s)
     try:
         scored, exact = sampled_vectors(s, error, SEED)
-        values, count = mean_silhouettes(vectors, scored, [np.array(seg.model.centroids)])
+        count = int(scored.agg(F.sum("w")).first()[0] or 0)
+        values = silhouettes(vectors, scored, len(s.zcols), [np.array(seg.model.centroids)])
     finally:
         vectors.unpersist()
     present = seg.assigned.select("cluster").distinct().count()
@@ -340,16 +364,12 @@ def session_segmentation(spark: SparkSession, data_dir: str, k: int | None = Non
 
 def customer_cluster_profiles(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Customers and mean unscaled customer features per customer segment (k chosen by silhouette unless given)."""
-    customers = order_preprocessing(spark, data_dir)
-    seg = segment(scale(customers, CUSTOMER_KEY, CUSTOMER_FEATURES), k)
-    labelled = K.add_labels(customers, seg.model)
+    labelled = labelled_sessions(segmented(spark, data_dir, CUSTOMERS, k))
     sizes = labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("customers"))
     return sizes.join(K.cluster_profiles(labelled, CUSTOMER_FEATURES), "cluster").orderBy("cluster")
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """K-Means over the eleven scaled customer features, k chosen by silhouette; the model is stored."""
-    customers = order_preprocessing(spark, data_dir)
-    seg = segment(scale(customers, CUSTOMER_KEY, CUSTOMER_FEATURES), k)
-    K.save_model(spark, seg.model, table_path(spark, data_dir, "models/customer_segments"))
+    seg = segmented(spark, data_dir, CUSTOMERS, k)
     return seg.assigned.select(CUSTOMER_KEY, F.lit(seg.model.k).cast("int").alias("k"), F.col("cluster").cast("int"))

@@ -8,11 +8,12 @@ tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import TABLE_SCHEMAS
+from shoplens.sources.sinks import current_folder
 
 # Field texts that CSV exports commonly use for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
@@ -81,16 +82,25 @@ def read_conversation_folder(spark: SparkSession, folder: str) -> DataFrame:
 REPR_ITEM = r"'((?:[^'\\]|\\.)*)'|\"((?:[^\"\\]|\\.)*)\""
 
 
-def repr_list(text) -> "F.Column":
+# Escapes in Python-style texts and what they mean; escaped backslashes are held apart until the others are done.
+ESCAPES = ((r"\\\\", "\0"), (r"\\n", "\n"), (r"\\t", "\t"), (r"\\r", "\r"), (r"\\(['\"])", "$1"), ("\0", r"\\"))
+
+
+def unescaped(item: Column) -> Column:
+    for written, meant in ESCAPES:
+        item = F.regexp_replace(item, written, meant)
+    return item
+
+
+def repr_list(text: Column) -> Column:
     """Array of the quoted strings in a Python-style list or set text, in order; never evaluated."""
     single = F.regexp_extract_all(text, F.lit(REPR_ITEM), 1)
     double = F.regexp_extract_all(text, F.lit(REPR_ITEM), 2)
-    quoted = F.zip_with(single, double, lambda a, b: F.when(a != F.lit(""), a).otherwise(b))
-    return F.transform(quoted, lambda item: F.regexp_replace(item, r"\\(.)", "$1"))
+    return F.transform(F.zip_with(single, double, lambda a, b: F.when(a != F.lit(""), a).otherwise(b)), unescaped)
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet", lists: str = "json") -> DataFrame:
-    """Read back a stored result table.
+    """Read back a stored result table: its current version, or a plain file or folder of that format.
 
     Parquet keeps its own types.  A CSV export written by
     :func:`shoplens.sources.sinks.write_table` holds arrays and structs as JSON
@@ -98,6 +108,7 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType | None = No
     With ``lists="repr"``, array-of-string columns hold Python-style list or
     set text instead (as pandas writes them) and are parsed by pattern.
     """
+    path = current_folder(spark, path) or path
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
     if schema is None:

@@ -61,6 +61,17 @@ def test_sweep_is_stored_with_one_best_k(spark, shop):
     assert [r.k for r in rows if r.best] == [best.k]
 
 
+def test_rules_are_mined_once_and_stay_readable(spark, shop, monkeypatch):
+    folder, _ = shop
+    held = baskets.basket_rule_mining(spark, folder)
+    monkeypatch.setattr(baskets.A, "frequent_itemsets", lambda *a, **k: pytest.fail("mined again"))
+    assert baskets.top_rules(spark, folder, 3).count() == 3 and baskets.mining_summary(spark, folder).count() > 0
+    monkeypatch.undo()
+    expected = sorted(map(str, held.collect()))
+    baskets.basket_rule_mining(spark, folder, min_support=0.4).collect()
+    assert sorted(map(str, held.collect())) == expected and expected
+
+
 def baskets_of(rows):
     held, day = {}, {}
     for time, _, _, _, category, _, _, _, session in rows:

@@ -34,7 +34,7 @@ def vectors_of(spark, rows):
 def test_silhouette_six_points(spark):
     pts = np.array([(0, 0), (1, 0), (0, 2), (5, 5), (6, 5), (9, 9)], dtype=float)
     centres = [np.array([[1 / 3, 2 / 3], [20 / 3, 19 / 3]])]
-    value = KM.silhouettes(vectors_of(spark, pts), pts, np.ones(6), centres)[0]
+    value = KM.silhouettes(vectors_of(spark, pts), vectors_of(spark, pts), 2, centres)[0]
     assert value == pytest.approx(0.667555, abs=1e-6)
     assert value == pytest.approx(brute_silhouette(pts, np.array([0, 0, 0, 1, 1, 1])), abs=1e-12)
 
@@ -63,8 +63,7 @@ def test_sweep_finds_blobs_and_exact_silhouette(spark):
     for k, fit in result.fits.items():
         centres = np.array(fit.centroids)
         labels = np.argmin(((z[:, None, :] - centres[None]) ** 2).sum(axis=2), axis=1)
-        assert result.scores[k].exact
-        assert result.scores[k].silhouette == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
+        assert result.scores[k] == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
         for c in range(len(centres)):
             assert np.allclose(z[labels == c].mean(axis=0), centres[c], atol=1e-9)
         inertia = ((z - centres[labels]) ** 2).sum()
@@ -79,8 +78,8 @@ def test_sampled_silhouette_error_bound(spark):
     fit = KM.sweep_kmeans(vectors, 3, [3], n_init=2)[3]
     centres = np.array(fit.centroids)
     sample, exact = S.sampled_vectors(scaled, KM.ERROR, 42)
-    (estimate,), count = S.mean_silhouettes(vectors, sample, [centres])
-    assert not exact and count >= KM.required_sample()
+    (estimate,) = KM.silhouettes(vectors, sample, 3, [centres])
+    assert not exact and sample.agg({"w": "sum"}).first()[0] >= KM.required_sample()
     rows = vectors.collect()
     vx = np.array([r.v for r in rows])
     vw = np.array([r.w for r in rows])
@@ -89,7 +88,7 @@ def test_sampled_silhouette_error_bound(spark):
 
 
 def test_every_row_is_scored_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(S, "SCORED_BLOCK", 70)
+    monkeypatch.setattr(KM, "PAIR_BLOCK", 70)
     x = blobs(400, seed=3)
     df = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "id string, a double, b double, c double")
     scaled = S.scale(df, "id", ["a", "b", "c"])
@@ -97,8 +96,36 @@ def test_every_row_is_scored_in_blocks(spark, monkeypatch):
     z = np.array([[r[c] for c in scaled.zcols] for r in scaled.z.collect()])
     for k, fit in result.fits.items():
         labels = np.argmin(((z[:, None, :] - np.array(fit.centroids)[None]) ** 2).sum(axis=2), axis=1)
-        assert result.scores[k].exact and result.scores[k].scored == 400
-        assert result.scores[k].silhouette == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
+        assert result.scores[k] == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
+
+
+def test_stopped_sweep_goes_on_from_its_stored_centres(spark, tmp_path):
+    x = blobs(500, seed=5)
+    df = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "id string, a double, b double, c double")
+    vectors = S.weighted_z(S.scale(df, "id", ["a", "b", "c"]))
+    whole = KM.sweep_kmeans(vectors, 3, [2, 4], n_init=2)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(runs, save=S.stored_progress(spark, str(tmp_path / "runs"), "v").save):
+        save(runs)
+        if runs[0].chosen:
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        KM.sweep_kmeans(vectors, 3, [2, 4], n_init=2, progress=KM.Progress(lambda: None, stop, seconds=0))
+    stored = S.stored_progress(spark, str(tmp_path / "runs"), "v")
+    assert stored.load()[0].chosen and S.stored_progress(spark, str(tmp_path / "runs"), "other").load() is None
+    assert KM.sweep_kmeans(vectors, 3, [2, 4], n_init=2, progress=stored) == whole
+
+
+def test_segments_come_from_the_sweep(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    best = [r.k for r in S.choose_k(spark, folder).collect() if r.best]
+    monkeypatch.setattr(S, "sweep_kmeans", lambda *a, **k: pytest.fail("fitted again"))
+    assert [S.segment_sessions(spark, folder).model.k] == best
+    assert S.segment_sessions(spark, folder, k=5).model.k == 5
 
 
 def test_kmeans_segments_laws_and_model_reuse(spark):

@@ -3,7 +3,8 @@ import os
 
 from shoplens.operators import baskets as A
 from shoplens.operators import conversations as C
-from shoplens.sources.sinks import write_table
+from shoplens.sources import sinks
+from shoplens.sources.sinks import build_once, clear_replaced_versions, current_folder, stored_table, write_table
 from shoplens.sources.tables import read_conversation_folder, read_result
 
 
@@ -73,9 +74,25 @@ def test_repr_list_results(spark, tmp_path):
     from pyspark.sql import types as T
 
     # Made-up rows for the test, written the way pandas writes lists and frozensets to CSV.
-    text = 'support,itemsets\n0.5,"frozenset({\'a.x\', \'b.y\'})"\n0.25,"[\'x\', ""it\'s""]"\n0.1,[]\n'
+    text = 'support,itemsets\n0.5,"frozenset({\'a.x\', \'b.y\'})"\n0.25,"[\'x\', ""it\'s""]"\n0.1,[]\n' + r'''0.05,"['two\nlines', 'back\\nslash']"'''
     path = tmp_path / "itemsets.csv"
     path.write_text(text, encoding="utf-8")
     schema = T.StructType([T.StructField("support", T.DoubleType()), T.StructField("itemsets", T.ArrayType(T.StringType()))])
     rows = read_result(spark, str(path), schema, fmt="csv", lists="repr").collect()
-    assert [r.itemsets for r in rows] == [["a.x", "b.y"], ["x", "it's"], []]
+    assert [r.itemsets for r in rows] == [["a.x", "b.y"], ["x", "it's"], [], ["two\nlines", "back\\nslash"]]
+
+
+def test_results_stay_readable_while_their_table_is_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_written", {})
+    path = str(tmp_path / "table")
+    first = write_table(spark.range(3), path, version="a")
+    second = write_table(spark.range(5), path, version="b")
+    assert (first.count(), second.count(), stored_table(spark, path).count(), read_result(spark, path).count()) == (3, 5, 5, 5)
+    # A version without its mark, as a stopped write leaves it, does not count.
+    spark.range(9).write.parquet(f"{path}/000000009-x-unfinished")
+    assert stored_table(spark, path).count() == 5 and write_table(spark.range(6), path, version="b").count() == 6
+    assert current_folder(spark, path, "b") and current_folder(spark, path, "a") is None
+    assert build_once(spark, path, "b", lambda: spark.range(7)).count() == 6
+    assert build_once(spark, path, "c", lambda: spark.range(7)).count() == 7
+    clear_replaced_versions()
+    assert stored_table(spark, path).count() == 7 and len(os.listdir(path)) == 2
