@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.config import table_path
 from shoplens.operators import baskets as A
 from shoplens.operators.cleaning import parse_event_time
-from shoplens.plans.events import events_version, purchase_records
+from shoplens.operators.related import related_products as related
+from shoplens.plans.events import CLEANED_EVENTS_SQL, cleaned_events, events_version, purchase_records
 from shoplens.sources.sinks import build_once, source_version
 from shoplens.sources.tables import read_order_lines, read_shop_events, table_file
 
@@ -133,6 +134,11 @@ def order_basket_rules(spark: SparkSession, data_dir: str, min_support: float =
     return A.by_strength(mine(spark, data_dir, baskets, "order", min_support, version).rules).select(*A.RULE_COLUMNS)
 
 
+def related_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every product, the n products most often seen in the same sessions."""
+    return related(cleaned_events(spark, data_dir), n)
+
+
 SESSION_BASKETS_SQL = """
 SELECT user_session, list_sort(list(DISTINCT category_code)) AS items, CAST(COUNT(DISTINCT category_code) AS INTEGER) AS item_count
 FROM shop_events WHERE user_session IS NOT NULL AND category_code IS NOT NULL AND category_code <> ''
@@ -146,3 +152,18 @@ SELECT p.user_session, p.item, v.item_index FROM p JOIN v USING (item)"""
 ORDER_BASKETS_SQL = """
 SELECT order_id, list(product_category ORDER BY line_id) AS items, CAST(COUNT(*) AS INTEGER) AS item_count
 FROM order_lines GROUP BY order_id"""
+
+RELATED_PRODUCTS_SQL = f"""
+{CLEANED_EVENTS_SQL},
+held AS (SELECT DISTINCT user_session, product_id FROM events),
+counted AS (SELECT product_id, count(*) AS sessions FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS sessions_together
+  FROM held a JOIN held b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (
+  SELECT p.*, x.sessions AS own, y.sessions AS other,
+    row_number() OVER (PARTITION BY p.product_id ORDER BY sessions_together DESC, y.sessions, p.related_product_id) AS rank
+  FROM pairs p JOIN counted x ON x.product_id = p.product_id JOIN counted y ON y.product_id = p.related_product_id)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_product_id, sessions_together, sessions_together / own AS confidence,
+  sessions_together / own / (other / (SELECT count(DISTINCT user_session) FROM events)) AS lift
+FROM ranked WHERE rank <= 10"""

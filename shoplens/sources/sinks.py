@@ -56,14 +56,18 @@ def current_folder(spark: SparkSession, path: str, version: str | None = None) -
     return None
 
 
-def write_version(spark: SparkSession, path: str, write: Callable[[str], object], version: str = "") -> str:
-    """Let ``write`` fill a new folder, make it the current version of ``path``, and return it."""
+def write_version(spark: SparkSession, path: str, write: Callable[[str], object], version: str = "", whole: bool = True) -> str:
+    """Let ``write`` fill a new folder, make it the current version of ``path``, and return it.
+
+    A version that is not ``whole`` refers to earlier ones, which are then not deleted as replaced.
+    """
     last = [name.split("-")[0] for name in children(spark, path) if name[:1].isdigit()]
     folder = f"{path}/{int(last[-1]) + 1 if last else 1:09d}-{version_key(version)}-{uuid4().hex[:8]}"
     write(folder)
     files, mark = file_system(spark, f"{folder}/{COMPLETE}")
     files.create(mark).close()
-    _written.setdefault(path, []).append(file_system(spark, folder))
+    if whole:
+        _written.setdefault(path, []).append(file_system(spark, folder))
     return folder
 
 

@@ -4,14 +4,16 @@ import shutil
 import pyarrow.parquet as pq
 
 from conftest import data_dir
-from oracle import norm
+from oracle import assert_same, norm
 from shoplens.operators import conversations as C
 from shoplens.operators.cleaning import clean_events
 from shoplens.operators.sessions import session_features
-from shoplens.plans import chat as PC
+from shoplens.operators.carts import open_carts
+from shoplens.plans import baskets, chat as PC, events, streams
 from shoplens.sources.tables import read_chat_files, read_chat_saves, read_shop_events
 from shoplens.streaming import chat as SC
 from shoplens.streaming import events as SE
+from shoplens.streaming.tables import KeyedTable
 
 
 def split_table(src, folder, name, parts, reverse=True):
@@ -59,7 +61,7 @@ def test_stream_aggregates_equal_batch(spark, tmp_path):
     raw = SE.event_stream(spark, str(incoming), max_files_per_trigger=1)
     log, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ck_hourly")
     SE.start_hourly_type_counts(raw, log, ckpt).awaitTermination()
-    hourly = SE.read_change_log(spark, log, ["window_start", "event_type"]).select("window_start", "window_end", "event_type", "events")
+    hourly = SE.hourly_counts_table(spark, log).read()
     events = clean_events(read_shop_events(spark, folder))
     from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def test_stream_aggregates_equal_batch(spark, tmp_path):
     assert rows(hourly) == rows(want)
     log, ckpt = str(tmp_path / "sessions"), str(tmp_path / "ck_sessions")
     SE.start_session_features(SE.event_stream(spark, str(incoming), max_files_per_trigger=1), log, ckpt).awaitTermination()
-    sessions = SE.read_change_log(spark, log, ["user_session"])
+    sessions = SE.session_table(spark, log).read()
     want = session_features(events)
     assert rows(sessions.select(*want.columns)) == rows(want)
 
@@ -78,9 +80,9 @@ def test_stream_chat_upsert_equals_batch_and_replay(spark, tmp_path):
     incoming = tmp_path / "saves"
     split_table(f"{folder}/chat_saves.parquet", str(incoming), "saves", 5)
     log, ckpt = str(tmp_path / "effects"), str(tmp_path / "ck_effects")
-    SC.start_save_effects(SC.save_stream(spark, str(incoming), max_files_per_trigger=1), log, ckpt).awaitTermination()
     docs = C.documents(read_chat_files(spark, folder))
-    got = C.merged_summary(SC.current_conversations(spark, docs, log))
+    SC.start_save_effects(SC.save_stream(spark, str(incoming), max_files_per_trigger=1), docs, log, ckpt).awaitTermination()
+    got = C.merged_summary(SC.conversation_table(spark, log).read())
     want = PC.chat_history_upsert(spark, folder)
     assert rows(got) == rows(want)
     # Replaying every request again, as a fresh stream over a second copy, changes nothing.
@@ -88,8 +90,8 @@ def test_stream_chat_upsert_equals_batch_and_replay(spark, tmp_path):
     split_table(f"{folder}/chat_saves.parquet", str(again), "saves", 2, reverse=False)
     for name in os.listdir(again):
         shutil.copy(os.path.join(again, name), os.path.join(incoming, "replay-" + name))
-    SC.start_save_effects(SC.save_stream(spark, str(incoming)), log, ckpt).awaitTermination()
-    assert rows(C.merged_summary(SC.current_conversations(spark, docs, log))) == rows(want)
+    SC.start_save_effects(SC.save_stream(spark, str(incoming)), docs, log, ckpt).awaitTermination()
+    assert rows(C.merged_summary(SC.conversation_table(spark, log).read())) == rows(want)
     assert read_chat_saves(spark, folder).count() > 0
 
 
@@ -105,6 +107,66 @@ def test_stream_session_features_resume_from_checkpoint(spark, tmp_path):
     for p in paths[2:]:
         shutil.copy(p, incoming)
     SE.start_session_features(SE.event_stream(spark, str(incoming), max_files_per_trigger=1), log, ckpt).awaitTermination()
-    got = SE.read_change_log(spark, log, ["user_session"])
+    got = SE.session_table(spark, log).read()
     want = session_features(clean_events(read_shop_events(spark, folder)))
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_keyed_table_merges_replays_and_clears(spark, tmp_path):
+    schema = spark.range(0).selectExpr("id", "id as value").schema
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], schema, buckets=4, kept=2)
+    assert table.read().count() == 0
+    table.merge(spark.range(20).selectExpr("id", "id as value"), "first")
+    held = table.read()
+    table.merge(spark.range(5, 8).selectExpr("id", "-id as value"), "second")
+    table.merge(spark.range(20).selectExpr("id", "99L as value"), "second")
+    assert sorted(map(tuple, held.collect())) == [(i, i) for i in range(20)]
+    expected = [(i, -i if 5 <= i < 8 else i) for i in range(20)]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    # Another process goes on from the stored table.
+    other = KeyedTable(spark, table.path, ["id"], schema, buckets=4)
+    other.merge(spark.createDataFrame([(3, 0)], schema), "third", lambda old, new: old.filter("id <> 3"))
+    assert sorted(map(tuple, table.read().collect())) == [row for row in expected if row[0] != 3]
+    for i in range(4):
+        table.merge(spark.range(20).selectExpr("id", f"{i}L as value"), f"batch {i}")
+    assert {r.value for r in table.read().collect()} == {3}
+    assert sum("bucket=" in folder.split("/")[-1] for folder, _, _ in os.walk(table.path)) <= 4 * 3 + 1
+
+
+# Made-up carts and purchases: user, product, type, minute, price.
+CARTS = [
+    (1, 1, "cart", 5, 3.0), (1, 1, "cart", 9, 4.0), (1, 1, "purchase", 7, 3.0), (1, 1, "cart", 9, 5.0),
+    (1, 2, "cart", 4, 1.0), (1, 2, "purchase", 4, 1.0), (2, 1, "cart", 1, 2.0), (2, 1, "purchase", 3, 2.0), (2, 2, "view", 1, 2.0), (3, 1, "cart", 8, 6.0),
+]
+
+
+def test_open_carts_do_not_depend_on_batches(spark, tmp_path):
+    made = [(f"2026-05-01 10:{m:02d}:00 UTC", kind, p, 1, "a.b", "c", price, u, "s") for u, p, kind, m, price in CARTS]
+    for order in (made, made[::-1]):
+        incoming, path = tmp_path / f"in{order is made}", str(tmp_path / f"carts{order is made}")
+        for i, row in enumerate(order):
+            spark.createDataFrame([row, row], SE.SHOP_EVENTS).coalesce(1).write.parquet(f"{incoming}/{i}")
+            for folder, _, names in os.walk(f"{incoming}/{i}"):
+                for name in names:
+                    # One file is a month older than the rest.
+                    age = os.path.getmtime(f"{folder}/{name}") - (30 * 86400 if i == 4 else 10 - i)
+                    os.utime(f"{folder}/{name}", (age, age))
+        for _ in range(2):
+            SE.start_cart_tracking(SE.event_stream(spark, str(incoming), max_files_per_trigger=4), path, f"{path}-ck").awaitTermination()
+        found = {(r.user_id, r.product_id): (r.carted_at.minute, r.carts, r.price) for r in open_carts(SE.cart_table(spark, path).read()).collect()}
+        assert found == {(1, 1): (9, 2, 5.0), (3, 1): (8, 1, 6.0)}
+
+
+def test_stream_jobs_equal_their_statements(spark):
+    folder = data_dir("sf0.001")
+    assert_same(streams.stream_abandoned_carts(spark, folder), streams.ABANDONED_CARTS_SQL, folder)
+    assert_same(streams.stream_event_cleaning(spark, folder), events.EVENT_PREPROCESSING_SQL, folder)
+    assert_same(streams.stream_session_features(spark, folder), events.SESSION_FEATURES_SQL, folder)
+    assert rows(streams.stream_chat_upsert(spark, folder)) == rows(PC.chat_history_upsert(spark, folder))
+    counts = {(r.window_start.hour, r.event_type): 0 for r in streams.stream_hourly_type_counts(spark, folder).collect()}
+    assert counts and streams.stream_hourly_type_counts(spark, folder).agg({"events": "sum"}).first()[0] == events.cleaned_events(spark, folder).count()
+
+
+def test_related_products(spark):
+    folder = data_dir("sf0.001")
+    assert_same(baskets.related_products(spark, folder), baskets.RELATED_PRODUCTS_SQL, folder)
