@@ -10,6 +10,8 @@ out after the first round, and the rounds end with the longest repeated run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,16 @@ def repeated_runs(rows: DataFrame, row: str) -> DataFrame:
     ``is_long`` tells whether the first line alone is a long passage.
     """
     lines = F.filter(lines_of(F.col("text")), lambda line: F.trim(line) != "")
-    named = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("name"), is_long_passage(line).alias("is_long")))
-    suffixes = rows.select(F.col(row).alias("row"), named.alias("lines")).select("row", F.posexplode("lines").alias("start", "line")).select("row", "start", "line.*")
+
+    def lines_as(*parts: Callable[[Column], Column]) -> DataFrame:
+        found = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("name"), *[part(line) for part in parts]))
+        return rows.select(F.col(row).alias("row"), found.alias("lines")).select("row", F.posexplode("lines").alias("start", "line")).select("row", "start", "line.*")
+
+    # Finding what repeats needs no lengths, and measuring lines costs more than hashing them.
+    names, suffixes = lines_as(), lines_as(lambda line: is_long_passage(line).alias("is_long"))
     length, runs = 1, None
     while True:
-        intervals = suffixes.groupBy("name").agg(F.min(F.struct("row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        intervals = names.groupBy("name").agg(F.min(F.struct("row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
         # Stored by themselves, so that the join can split an interval that very many suffixes share.
         intervals = stored(intervals.drop("n"), "intervals")
         shared = stored(suffixes.join(intervals, "name").select("row", "start", "name", "is_long", (F.struct("row", "start") != F.col("first")).alias("later")), "suffixes")
@@ -52,7 +59,7 @@ def repeated_runs(rows: DataFrame, row: str) -> DataFrame:
         if shared.isEmpty():
             return runs.groupBy(F.col("row").alias(row), "start").agg(F.max("lines").alias("lines"), F.max("is_long").alias("is_long"))
         second_half = F.max("name").over(Window.partitionBy("row").orderBy("start").rangeBetween(length, length))
-        suffixes = shared.withColumn("half", second_half).dropna(subset="half").select("row", "start", F.xxhash64("name", "half").alias("name"), "is_long")
+        names = suffixes = shared.withColumn("half", second_half).dropna(subset="half").select("row", "start", F.xxhash64("name", "half").alias("name"), "is_long")
         length *= 2
 
 

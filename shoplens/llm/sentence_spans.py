@@ -1,8 +1,8 @@
 """Passages that documents share, found by sliding runs of sentences.
 
-Every run of a few consecutive sentences is hashed and joined over the whole
-corpus.  Sentences covered by a run that occurred earlier are removed; the
-first occurrence stays.
+From every sentence on, the shortest run of consecutive sentences with enough words
+is hashed and joined over the whole corpus.  Sentences covered by a run that an earlier document
+has too are removed; the first document keeps them.
 """
 
 from __future__ import annotations
@@ -13,47 +13,58 @@ from pyspark.sql import functions as F
 from shoplens.llm.repeated_parts import without_parts
 from shoplens.llm.tables import free_name, stored
 
-SENTENCES = 3
+# About half the words of a passage worth removing: its first and last sentence may differ in every document.
+RUN_WORDS = 25
+# Marks that end sentences in Latin, Chinese, Indic and Arabic scripts, and line breaks.
+ENDS = r".!?\n\u3002\uFF01\uFF1F\u0964\u0965\u06D4\u061F"
 # A sentence with its closing marks and the space after them; sentences joined give the text again.
-SENTENCE = r"[^.!?\n]*+[.!?\n]++[\x20\x09-\x0D]*+|[^.!?\n]++"
+SENTENCE = rf"[^{ENDS}]*+[{ENDS}]++[\x20\x09-\x0D]*+|[^{ENDS}]++"
 
 
 def sentences_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
 
 
-def sentence_runs(rows: DataFrame, row: str, sentences: int) -> DataFrame:
-    """Every run of ``sentences`` consecutive sentences: ``row``, start, hash and characters."""
-    hashed = rows.select(row, F.transform(sentences_of(F.col("text")), lambda s: F.struct(F.xxhash64(F.trim(s)).alias("h"), F.length(s).alias("c"))).alias("s"))
-    last = F.size("s") - sentences
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+def words_of(sentence: Column) -> Column:
+    """Number of words; without spaces between them, two characters count as one."""
+    characters, spaced = F.length(sentence), F.length(sentence) - F.length(F.translate(sentence, " \t", "")) + 1
+    return F.when((F.octet_length(sentence) > 2 * characters) & (characters > 12 * spaced), F.ceil(characters / 2).cast("int")).otherwise(spaced)
 
-    def run(at: Column) -> Column:
-        own = [F.col("s")[at + i] for i in range(sentences)]
-        return F.struct(F.xxhash64(*[s["h"] for s in own]).alias("hash"), sum((s["c"] for s in own[1:]), own[0]["c"]).alias("characters"))
 
+def sentence_runs(rows: DataFrame, row: str, words: int) -> DataFrame:
+    """For every sentence with enough text after it, the run that starts there: ``row``, start, sentences and hash."""
+    measured = F.transform(sentences_of(F.col("text")), lambda s: F.struct(F.xxhash64(F.trim(s)).alias("h"), words_of(F.trim(s)).alias("w")))
+    nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("sentences"), F.lit(0).cast("long").alias("hash"))
+
+    def longer(run: Column, sentence: Column) -> Column:
+        more = F.struct((run["words"] + sentence["w"]).alias("words"), (run["sentences"] + 1).alias("sentences"), F.xxhash64(run["hash"], sentence["h"]).alias("hash"))
+        return F.when(run["words"] >= words, run).otherwise(more)
+
+    # Every sentence counts as a word at least, so ``words`` sentences are always enough.
+    run = lambda _, at: F.aggregate(F.slice("s", at + 1, words), nothing, longer)
     # The outer form keeps the optimiser from computing all runs once more to drop texts without any.
-    runs = hashed.select(row, F.transform(starts, run).alias("runs")).select(row, F.posexplode_outer("runs").alias("start", "run"))
-    return runs.filter("start is not null").select(row, "start", "run.*")
+    runs = rows.select(row, measured.alias("s")).select(row, F.transform("s", run).alias("runs")).select(row, F.posexplode_outer("runs").alias("start", "run"))
+    return runs.filter(F.col("run.words") >= words).select(row, "start", "run.sentences", "run.hash")
 
 
-def drop_repeated_passages(docs: DataFrame, sentences: int = SENTENCES) -> DataFrame:
-    """``docs`` without sentences in later copies of a run of ``sentences`` sentences, plus removed_sentences.
+def drop_repeated_passages(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame:
+    """``docs`` without passages that an earlier document has, plus removed_sentences.
 
-    The first copy, in the order in which the table is read, stays; a run repeated
-    inside one document counts too.  Sentences end with a full stop, question or exclamation
-    mark or a line break, and are compared without the spaces around them.  Texts of fewer sentences, null
+    A passage counts from ``words`` words in whole sentences, however few or many these are, so short common
+    sentences and abbreviations stay.  The first document, in the order in which the table is read, keeps
+    it, and repetition inside one document is no reason to remove anything.  Sentences end with a full stop, question or exclamation
+    mark of any script or a line break, and are compared without the spaces around them.  Shorter texts, null
     and empty texts stay as they are; a text that is all repeated becomes empty.  Ids and other columns
     play no part.  A column named removed_sentences is replaced.
     """
     docs = docs.drop("removed_sentences")
     row = free_name(docs, "row_number")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    runs = sentence_runs(rows, row, sentences)
-    repeated = runs.groupBy("hash", "characters").agg(F.min(F.struct(row, "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    runs = sentence_runs(rows, row, words)
+    repeated = runs.groupBy("hash").agg(F.min(row).alias("first"), F.max(row).alias("last")).filter("first < last")
     # Stored by itself, so that the join can split a run that very many documents share.
-    repeated = stored(repeated.drop("n"), "repeated-runs")
-    later = runs.join(repeated, ["hash", "characters"]).filter(F.struct(row, "start") != F.col("first"))
-    covered = later.select(row, F.explode(F.sequence("start", F.col("start") + sentences - 1)).alias("n"))
+    repeated = stored(repeated.drop("last"), "repeated-runs")
+    later = runs.join(repeated, "hash").filter(F.col(row) != F.col("first"))
+    covered = later.select(row, F.explode(F.sequence("start", F.col("start") + F.col("sentences") - 1)).alias("n"))
     marks = covered.groupBy(row).agg(F.collect_set("n").alias("n")).withColumn("removed_sentences", F.size("n"))
     return without_parts(rows, marks, row, sentences_of(F.col("text")), "", ["removed_sentences"])

@@ -139,6 +139,34 @@ def test_repeated_runs_cover_what_a_direct_search_finds(spark):
 def test_repeated_passages(spark, documents):
     shared = "It rains today. We stay at home! Who wants tea? "
     docs = documents([(1, f"Hello. {shared}Bye."), (2, f"Other start. {shared}Other end."), (3, "It rains today. We go out."), (4, None), (5, shared * 2)])
-    got = texts_of(drop_repeated_passages(docs.coalesce(1)), "removed_sentences")
+    got = texts_of(drop_repeated_passages(docs.coalesce(1), words=8), "removed_sentences")
     assert got == {1: (f"Hello. {shared}Bye.", 0), 2: ("Other start. Other end.", 3), 3: ("It rains today. We go out.", 0), 4: (None, 0), 5: ("", 6)}
     assert drop_repeated_passages(documents(ODD)).count() == len(ODD)
+
+
+def slow_passages(texts, words):
+    """What is left of each text, by comparing runs of sentences one by one."""
+    cut = [re.findall(r"[^.!?\n。]*[.!?\n。]+\s*|[^.!?\n。]+", text) for text in texts]
+    size = lambda s: -(-len(s) // 2) if "。" in s else len(s.split())
+    first, covered = {}, [set() for _ in texts]
+    for d, sentences in enumerate(cut):
+        for start in range(len(sentences)):
+            end = start
+            while end < len(sentences) and sum(size(s.strip()) for s in sentences[start:end]) < words:
+                end += 1
+            if sum(size(s.strip()) for s in sentences[start:end]) >= words:
+                if first.setdefault(tuple(s.strip() for s in sentences[start:end]), d) != d:
+                    covered[d] |= set(range(start, end))
+    return ["".join(s for i, s in enumerate(own) if i not in gone) for own, gone in zip(cut, covered)]
+
+
+def test_repeated_passages_of_any_number_of_sentences(spark, documents):
+    draw = random.Random(6)
+    invented = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    passages = [invented(60) + ". ", "".join(invented(9) + "! " for _ in range(7)), "".join(invented(1) + ". " for _ in range(55)), "".join("短句子測試文字內容" * 4 + f"{i}。" for i in range(4))]
+    common = ["In the U.S.A. it rains. ", "Yes. No. ", "See above.\n"]
+    texts = ["".join(draw.choice([draw.choice(passages), draw.choice(common), invented(12) + ". "]) for _ in range(8)) for _ in range(60)]
+    found = texts_of(drop_repeated_passages(documents(list(enumerate(texts))).coalesce(1)), "removed_sentences")
+    expected = slow_passages(texts, 25)
+    assert [found[i][0] for i in range(60)] == expected
+    assert sum(a != b for a, b in zip(texts, expected)) > 20 and "".join(expected).count("U.S.A.") > 20
