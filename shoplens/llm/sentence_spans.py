@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.repeated_parts import without_parts
+from shoplens.llm.repeated_parts import bound, without_parts
 from shoplens.llm.tables import free_name, stored
 
 # About half the words of a passage worth removing: its first and last sentence may differ in every document.
 RUN_WORDS = 25
+FEW = 4
 # Marks that end sentences in Latin, Chinese, Indic and Arabic scripts, and line breaks.
 ENDS = r".!?\n\u3002\uFF01\uFF1F\u0964\u0965\u06D4\u061F"
 # A sentence with its closing marks and the space after them; sentences joined give the text again.
@@ -40,8 +41,11 @@ def sentence_runs(rows: DataFrame, row: str, words: int) -> DataFrame:
         more = F.struct((run["words"] + sentence["w"]).alias("words"), (run["sentences"] + 1).alias("sentences"), F.xxhash64(run["hash"], sentence["h"]).alias("hash"))
         return F.when(run["words"] >= words, run).otherwise(more)
 
-    # Every sentence counts as a word at least, so ``words`` sentences are always enough.
-    run = lambda _, at: F.aggregate(F.slice("s", at + 1, words), nothing, longer)
+    def run(_: Column, at: Column) -> Column:
+        # A few sentences mostly do; every one counts as a word at least, so ``words`` more are always enough.
+        few = F.aggregate(F.slice("s", at + 1, FEW), nothing, longer)
+        return bound(few, lambda r: F.when(r["words"] >= words, r).otherwise(F.aggregate(F.slice("s", at + 1 + FEW, words), r, longer)))
+
     # The outer form keeps the optimiser from computing all runs once more to drop texts without any.
     runs = rows.select(row, measured.alias("s")).select(row, F.transform("s", run).alias("runs")).select(row, F.posexplode_outer("runs").alias("start", "run"))
     return runs.filter(F.col("run.words") >= words).select(row, "start", "run.sentences", "run.hash")
