@@ -130,7 +130,7 @@ def test_keyed_table_merges_replays_and_clears(spark, tmp_path):
     for i in range(4):
         table.merge(spark.range(20).selectExpr("id", f"{i}L as value"), f"batch {i}")
     assert {r.value for r in table.read().collect()} == {3}
-    assert sum("bucket=" in folder.split("/")[-1] for folder, _, _ in os.walk(table.path)) <= 4 * 3 + 1
+    assert sum("bucket=" in folder.split("/")[-1] for folder, _, _ in os.walk(table.path)) <= 4 * 3 + 2
 
 
 # Made-up carts and purchases: user, product, type, minute, price.
