@@ -85,8 +85,8 @@ def describe_features(df: DataFrame, features: Sequence[str], approximate: bool
         return clean.agg(*aggs).select(F.inline(F.array(*rows)))
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = clean.agg(*stats, *[F.approx_count_distinct(n).alias(f"{n}_d") for n in names]).first()
-        quartiles = exact_quantiles(clean, names, QUARTILES, distinct=[row[f"{n}_d"] or 0 for n in names])
+        row = clean.agg(*stats).first()
+        quartiles = exact_quantiles(clean, names, QUARTILES)
     finally:
         clean.unpersist()
     out = [

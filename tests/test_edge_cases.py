@@ -167,18 +167,17 @@ def test_ordered_funnel_matches_brute_force(spark):
     assert got["purchase"].pct_of_previous <= 100.0
 
 
-def test_distributed_quantiles_equal_percentile(spark):
-    from shoplens.operators.quantiles import distributed_quantiles, exact_quantiles
-
-    rows = [(float(i % 17), float((i * 7919) % 1000) / 7.0, float(i)) for i in range(5000)] + [(3.0, 1.5, None)]
-    df = spark.createDataFrame(rows, "a double, b double, c double")
-    cols, qs = ["a", "b", "c"], (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
-    merged = exact_quantiles(df, cols, qs)
-    sorted_way = distributed_quantiles(df, cols, qs, partitions=5)
-    forced = exact_quantiles(df, cols, qs, max_distinct=0)
-    for c in cols:
-        assert sorted_way[c] == pytest.approx(merged[c], rel=1e-12)
-        assert forced[c] == pytest.approx(merged[c], rel=1e-12)
+def test_quantiles_equal_percentile(spark):
+    from shoplens.operators.quantiles import exact_quantiles
+
+    # One value fills 95% of the rows of column b.
+    rows = [(float((i * 7919) % 1000) / 8, 2.5 if i % 20 else float(i), None if i % 3 else float(-i), None) for i in range(4000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(6)
+    qs = (0.0, 0.01, 0.25, 0.5, 0.75, 0.977, 1.0)
+    found = exact_quantiles(df, ["a", "b", "c", "d"], qs)
+    for column in "abc":
+        assert found[column] == pytest.approx(df.agg(F.percentile(column, list(qs))).first()[0])
+    assert found["d"] == [None] * len(qs) and exact_quantiles(df.limit(0), ["a"], qs)["a"] == [None] * len(qs)
 
 
 def test_sorted_positions_both_ways(spark):
