@@ -44,7 +44,7 @@ def kpi_summary(spark: SparkSession, data_dir: str, k: int | None = None) -> Dat
     rules = session_rules(spark, data_dir)
     strongest = A.top_rules(rules, 1).select(F.concat_ws(" -> ", "antecedents_str", "consequents_str").alias("rule"), "lift", "support", "confidence")
     seg = segment_sessions(spark, data_dir, k)
-    itemsets = spark.read.parquet(table_path(spark, data_dir, "session_itemsets"))
+    itemsets = stored_table(spark, table_path(spark, data_dir, "session_itemsets"))
     parts = [
         _rows(B.dataset_overview(events), "size", {"events": "events", "users": "users", "sessions": "sessions", "categories": "categories"}),
         _rows(funnel, "funnel", {"events": "events", "pct_of_views": "pct_of_views", "pct_of_carts": "pct_of_carts"}, "stage"),
