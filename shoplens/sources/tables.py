@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import TABLE_SCHEMAS
+from shoplens.sources.csv_records import csv_records
 from shoplens.sources.sinks import current_folder
 
 # Field texts that CSV exports commonly use for a missing value.
@@ -29,15 +30,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_file(data_dir, name))
 
 
+def read_csv_texts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Rows of headed CSV files with every field as text, columns by position, in the order of the files."""
+    texts = ", ".join(f"`{name}` string" for name in columns)
+    rows = csv_records(spark, path).filter("record > 1").orderBy("file", "record")
+    return rows.select(F.from_csv("value", texts, {"escape": '"'}).alias("row")).select("row.*")
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, missing_tokens=MISSING_TOKENS) -> DataFrame:
     """Read a headed CSV export (events or order lines) into ``schema``.
 
     Every field is read as text first, so any of ``missing_tokens`` becomes
     NULL before the typed cast; Spark's own CSV option accepts only one such
-    token.  Quoting follows the standard (a doubled quote inside quotes).
+    token.  Quoting follows the standard (a doubled quote inside quotes), and
+    fields may hold line breaks.  Large files are read by several tasks; rows come in
+    the order of the file.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    raw = read_csv_texts(spark, path, [f.name for f in schema.fields])
     tokens = [F.lit(t) for t in missing_tokens]
     return raw.select(
         *[F.when(F.col(f.name).isin(*tokens), F.lit(None)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
