@@ -24,7 +24,7 @@ STRONG = {
 }
 WEAK = {
     "identifier": (r"""(?i)\b(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 1),
-    "random": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{24,}", 0, 24),
+    "random": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{24,}", 0, 24),
     "endpoint": (r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", 0, 1),
 }
 KINDS = {**STRONG, **WEAK}
@@ -65,7 +65,8 @@ def linked(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     """
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
     earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0)
-    later = Window.partitionBy("row").orderBy("start").rangeBetween(0, Window.unboundedFollowing)
+    # From the end, so that each row adds to the minimum instead of finding it anew.
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     strong = F.col("kind").isin(*STRONG)
     covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(earlier) > F.col("start"), F.lit(False)) | F.coalesce(
         F.min(F.when(strong, F.col("start"))).over(later) < F.col("end"), F.lit(False)
