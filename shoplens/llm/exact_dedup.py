@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Files added with an old modification time count too.
+EVERY_AGE = "36500d"
+
 
 def normalised(text: str | Column = "text") -> Column:
     """The text with every run of ASCII white space as one space; null counts as empty."""
@@ -48,7 +51,7 @@ def start_digest_state(spark: SparkSession, source: str, target: str, checkpoint
     ``target``.  Running it again with the same folders reads new files only,
     against the state kept so far.  Both folders must be shared storage.
     """
-    reader = spark.readStream.schema(spark.read.parquet(source).schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).option("recursiveFileLookup", True).option("maxFileAge", EVERY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     seen = (
@@ -107,7 +110,8 @@ def exact_duplicates(spark: SparkSession, source: str, digest=digest_of) -> Data
         digests = rows.select("digest", F.col("content").alias("first"), F.lit(0).cast("long").alias("documents"))
     else:
         digests = current_digests(spark, f"{state}/changes")
-    repeated = digests.filter("documents > 1")
+    # Stored by itself, so that the join can split a digest that very many documents have.
+    repeated = stored(digests.filter("documents > 1"), "repeated-digests")
 
     hits = stored(rows.join(repeated, "digest"), "digest-hits")
     retained = hits.filter(F.col("content") == F.col("first")).select("digest", F.col("text").alias("retained"))

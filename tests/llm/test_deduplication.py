@@ -1,8 +1,10 @@
 """Operators that remove or group repeated content, over small made-up texts."""
 
 import hashlib
+import os
 import random
 import re
+import time
 
 import numpy as np
 import xxhash
@@ -98,7 +100,12 @@ def test_texts_are_compared_when_digests_collide(spark, documents, tmp_path):
 def test_state_outlives_the_stream(spark, documents, tmp_path):
     source, target, checkpoint = (str(tmp_path / x) for x in ("docs", "state", "checkpoint"))
     for batch in ([(5, "x"), (6, "y")], [(2, "x")]):
+        before = set(os.listdir(source)) if os.path.exists(source) else set()
         write(documents(batch), source)
+        if before:
+            # Files that are moved in keep their old modification time.
+            for name in set(os.listdir(source)) - before:
+                os.utime(os.path.join(source, name), (time.time() - 40 * 86_400,) * 2)
         start_digest_state(spark, source, target, checkpoint).awaitTermination()
     assert sorted((r["first"].id, r.documents) for r in current_digests(spark, target).collect()) == [(2, 2), (6, 1)]
 
