@@ -60,7 +60,8 @@ def drop_repeated_passages(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame
     docs = docs.drop("removed_sentences")
     row = free_name(docs, "row_number")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    runs = sentence_runs(rows, row, words)
+    # Finding runs costs far more than reading them back for the join.
+    runs = stored(sentence_runs(rows, row, words), "sentence-runs")
     repeated = runs.groupBy("hash").agg(F.min(row).alias("first"), F.max(row).alias("last")).filter("first < last")
     # Stored by itself, so that the join can split a run that very many documents share.
     repeated = stored(repeated.drop("last"), "repeated-runs")
