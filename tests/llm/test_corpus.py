@@ -1,5 +1,9 @@
 """Packing, sharding, models, leaks, secrets and the pipeline, over small made-up texts."""
 
+import random
+import re
+import time
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -12,7 +16,7 @@ from shoplens.llm.decontamination import drop_leaks, find_leaks
 from shoplens.llm.language_id import fit_models, train_language_models
 from shoplens.llm.packing import default_tokenizer, pack_documents, piece_lengths
 from shoplens.llm.quality import fit_quality, keep_good
-from shoplens.llm.secret_scan import find_secrets
+from shoplens.llm.secret_scan import STRONG, find_secrets
 from shoplens.llm.sharding import draw_hypergeometric, shuffle_into_shards
 
 
@@ -116,6 +120,32 @@ def test_long_benchmark_items(spark, documents):
     assert [tuple(r) for r in find_leaks(docs, bench).collect()] == [(1, 10, 1.0)]
 
 
+def test_leaks_of_items_of_any_length(spark, documents):
+    draw, vocabulary = random.Random(8), [f"w{i}" for i in range(30)]
+    items = {length: [draw.choice(vocabulary) for _ in range(length)] for length in range(1, 19)}
+    texts = []
+    for length, words in items.items():
+        for changes in range(length // 5 + 2):
+            spots = draw.sample(range(length), min(changes, length))
+            texts.append([*draw.choices(vocabulary, k=5), *["other" if i in spots else w for i, w in enumerate(words)], *draw.choices(vocabulary, k=5)])
+
+    def overlap(text, item):
+        places = range(1 - len(item), len(text))
+        return max(sum(0 <= at + i < len(text) and text[at + i] == w for i, w in enumerate(item)) for at in places) / len(item)
+
+    expected = {(d, n): overlap(text, item) for d, text in enumerate(texts) for n, item in items.items()}
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.overlap for r in find_leaks(documents([(d, " ".join(t)) for d, t in enumerate(texts)]), bench).collect()}
+    assert found == pytest.approx({pair: share for pair, share in expected.items() if share >= 0.8})
+
+
+def test_leaks_in_scripts_without_spaces(spark, documents):
+    item = "北方山谷的七條河流中哪一條在最乾燥的夏季仍有水"
+    docs = documents([(1, f"前言{item}後記"), (2, item.replace("七", "九")), (3, "完全不同的一段文字沒有任何相同的內容在這裡面")])
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
+
+
 def test_training_reads_copies_once(spark, monkeypatch):
     rows = [("the same text", "en", 1)] * 500 + [(f"text number {i}", "en", i % 2) for i in range(20)]
     labelled = spark.createDataFrame(rows, "text string, lang string, quality int")
@@ -156,6 +186,34 @@ def test_secrets(spark, documents):
     assert found[4] == [("access", "AKIAABCDEFGHIJKL"), ("hex", "0" * 32)]
 
 
+def slow_secrets(text):
+    """Plain finds of a text, as (start, kind, end)."""
+    patterns = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", r"AKIA[A-Z0-9]+", 0, 16),
+        ("hex", r"[0-9a-f]+", 0, 32),
+    ]
+    found = [(m.start(), i, m.end()) for i, (_, pattern, group, least) in enumerate(patterns) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return [(start, patterns[i][0], end) for start, i, end in sorted(found)]
+
+
+def test_plain_secrets_match_a_direct_search(spark, documents):
+    # Made-up fragments of credentials, joined at random.
+    draw = random.Random(2)
+    pieces = ["token", "API_KEY", "passwd", "=", ": ", '"', "'", " ", "\n", "abcdef", "0123456789abcdef", "AKIA", "QWERTY12", "é😀", "secret=", "."]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 40))) for _ in range(400)]
+    for r in find_secrets(documents(list(enumerate(texts)))).collect():
+        assert [(s.start, s.kind, s.end) for s in r.spans if s.kind in STRONG] == slow_secrets(texts[r.doc_id])
+
+
+def test_secrets_of_very_long_texts_take_linear_time(spark, documents):
+    # Made-up texts of about a megabyte each: minified code, one endless word, and many addresses.
+    texts = ["a1." * 350_000, "z" * 1_000_000, "x://y " * 60_000, "user " * 200_000, ""]
+    began = time.monotonic()
+    found = {r.doc_id: len(r.spans) for r in find_secrets(documents(list(enumerate(texts)))).collect()}
+    assert found == dict.fromkeys(range(5), 0) and time.monotonic() - began < 60
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path, documents):
     folder = str(tmp_path)
     documents([(1, f"A text. {ITEM}"), (2, "Fine words\nhere"), (2, "Fine words\nhere"), (None, None), (3, "other")]).write.parquet(f"{folder}/documents.parquet")
