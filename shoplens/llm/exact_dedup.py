@@ -113,7 +113,8 @@ def exact_duplicates(spark: SparkSession, source: str, digest=digest_of) -> Data
     # Stored by itself, so that the join can split a digest that very many documents have.
     repeated = stored(digests.filter("documents > 1"), "repeated-digests")
 
-    hits = stored(rows.join(repeated, "digest"), "digest-hits")
+    # A merge join at every size: it is the kind that splits hot digests.
+    hits = stored(rows.join(repeated.hint("merge"), "digest"), "digest-hits")
     retained = hits.filter(F.col("content") == F.col("first")).select("digest", F.col("text").alias("retained"))
     # Null unless a text differs from the retained one of its digest.
     checked = hits.join(retained, "digest").select(
