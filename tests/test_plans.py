@@ -3,11 +3,13 @@ import itertools
 import pytest
 
 from conftest import data_dir
+from shoplens.operators.cleaning import clean_events
 from shoplens.operators.sessions import session_features
 from shoplens.plans import baskets as PB
 from shoplens.plans import chat as PC
 from shoplens.plans import events as E
 from shoplens.plans import orders as PO
+from shoplens.sources.tables import read_shop_events
 
 RELATIONAL = [
     E.event_funnel, E.daily_funnel, E.session_features, E.describe_session_features, E.top_revenue_categories,
@@ -35,6 +37,13 @@ def test_session_features_shuffle_once(spark):
     assert executed.count("Exchange hashpartitioning") == 1
 
 
+def test_cleaning_moves_the_rows_once(spark):
+    raw = read_shop_events(spark, data_dir("sf0.01"))
+    dated = E.dated_events(raw.union(raw))
+    assert plan_text(dated).count("Exchange ") == 1
+    assert dated.count() == E.cleaned_events(spark, data_dir("sf0.01")).count() == clean_events(raw).count()
+
+
 def test_frequent_itemsets_downward_closed(spark):
     sets = {tuple(r.itemsets): r.basket_count for r in PB.frequent_itemsets(spark, data_dir("sf0.01")).collect()}
     for items, count in sets.items():
