@@ -99,6 +99,22 @@ def test_every_row_is_scored_in_blocks(spark, monkeypatch):
         assert result.scores[k] == pytest.approx(brute_silhouette(z, labels), abs=1e-9)
 
 
+def test_best_k_is_found_without_comparing_all_pairs(spark, monkeypatch):
+    x = blobs(3000, seed=11)
+    df = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "id string, a double, b double, c double")
+    vectors = S.weighted_z(S.scale(df, "id", ["a", "b", "c"]))
+    fits = KM.sweep_kmeans(vectors, 3, [2, 3, 5], n_init=2)
+    centres = [np.array(fit.centroids) for fit in fits.values()]
+    exact = KM.silhouettes(vectors, vectors, 3, centres)
+    for (low, high), score in zip(KM.silhouette_bounds(vectors, 3, centres, cells=200), exact):
+        assert low <= score <= high and high - low < 0.1
+    # The same model twice leaves the choice open until all pairs are compared, and the smaller k wins.
+    twin = KM.ModelFit(4, fits[3].centroids, fits[3].inertia)
+    assert KM.best_scored(vectors, 3, {4: twin, **fits}) == 3
+    monkeypatch.setattr(KM, "silhouettes", lambda *a: pytest.fail("all pairs compared"))
+    assert KM.best_scored(vectors, 3, fits) == 3
+
+
 def test_stopped_sweep_goes_on_from_its_stored_centres(spark, tmp_path):
     x = blobs(500, seed=5)
     df = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "id string, a double, b double, c double")
